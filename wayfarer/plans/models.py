@@ -198,3 +198,22 @@ def request_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                .when(cf, "collaborative_only").otherwise("popular"))
     hyb = r.groupBy(F.lit("hybrid").alias("job"), outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("requests"))
     return pref_out.unionByName(hyb)
+
+
+# ---- regressor -------------------------------------------------------------------------
+
+def regressor_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Destination features, interaction count and score label of every scored pair."""
+    from wayfarer.operators import boosting
+    return boosting.training_set(interactions_of(spark, data_dir), catalog_of(spark, data_dir))
+
+
+def boosted_regressor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the boosted-tree regressor, store it, reload it and predict every training row."""
+    from wayfarer.operators import boosting
+    from wayfarer.session import scratch_path
+    training = regressor_training_set(spark, data_dir).checkpoint(eager=True)
+    path = scratch_path(spark, "regressor")
+    boosting.save(boosting.fit(training), path)
+    reloaded = boosting.load(path)
+    return boosting.predict(reloaded, training).select("UserID", "DestinationID", "label", "prediction")
