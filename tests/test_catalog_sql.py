@@ -29,6 +29,7 @@ CASES = [
     ("visits_per_month", sql.VISITS_PER_MONTH_SQL),
     ("request_user_cards", sql.REQUEST_USER_CARDS_SQL),
     ("unreviewed_destinations", sql.UNREVIEWED_DESTINATIONS_SQL),
+    ("raw_validation_report", sql.RAW_VALIDATION_REPORT_SQL),
 ]
 
 

@@ -146,3 +146,18 @@ def unreviewed_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return (cat.join(visits, "DestinationID", "left").join(named, "DestinationID", "left")
             .select("DestinationID", "Name", F.coalesce("visits", F.lit(0)).cast("bigint").alias("visits"),
                     F.coalesce("has_review_rows", F.lit(False)).alias("has_review_rows")))
+
+
+def raw_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defect counts per table and check; failing visit and review rows are quarantined to
+    tables in a fresh folder under the checkpoint folder."""
+    from wayfarer.operators import validation
+    from wayfarer.session import scratch_path
+    from wayfarer.sources import store
+    t = Tables(spark, data_dir)
+    visits = validation.visit_checks(t.visit_history, t.travelers, t.destinations).checkpoint(eager=True)
+    reviews = validation.review_checks(t.reviews, t.travelers, t.destinations).checkpoint(eager=True)
+    out = scratch_path(spark, "quarantine")
+    store.write_table(validation.quarantine(visits, t.visit_history.columns), out, "visit_history")
+    store.write_table(validation.quarantine(reviews, t.reviews.columns), out, "reviews")
+    return validation.validation_report(t.destinations, t.travelers, visits, reviews)

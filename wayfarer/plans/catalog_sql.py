@@ -193,3 +193,42 @@ UNREVIEWED_DESTINATIONS_SQL = f"""WITH {_CATALOG}, {_VISITS}
 SELECT c.DestinationID, c.Name, (SELECT count(*) FROM vh WHERE vh.DestinationID = c.DestinationID) AS visits,
        EXISTS (SELECT 1 FROM reviews r WHERE r.DestinationID = c.DestinationID) AS has_review_rows
 FROM catalog c WHERE c.ReviewCount = 0"""
+
+RAW_VALIDATION_REPORT_SQL = rf"""WITH {_VISITS},
+vc AS (SELECT HistoryID, UserID, DestinationID, VisitDate, ExperienceRating, count(*) AS copies
+       FROM visit_history GROUP BY ALL),
+vr AS (SELECT HistoryID FROM vc GROUP BY HistoryID HAVING count(*) > 1),
+rc AS (SELECT ReviewID, DestinationID, UserID, Rating, ReviewText, count(*) AS copies FROM reviews GROUP BY ALL),
+vp AS (SELECT v.*, CASE WHEN regexp_matches(regexp_replace(v.VisitDate, '^{_WS}+|{_WS}+$', '', 'g'),
+                          '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?$')
+                        THEN TRY_CAST(regexp_replace(v.VisitDate, '^{_WS}+|{_WS}+$', '', 'g') AS TIMESTAMP) END AS d
+       FROM visit_history v),
+r AS (
+  SELECT 'destinations' AS table_name, 'popularity_missing' AS check_name,
+         count(*) FILTER (WHERE Popularity IS NULL OR isnan(Popularity)) AS failing_rows FROM destinations
+  UNION ALL SELECT 'destinations', 'popularity_out_of_range',
+         count(*) FILTER (WHERE Popularity IS NOT NULL AND NOT isnan(Popularity) AND (Popularity < 0 OR Popularity > 100))
+         FROM destinations
+  UNION ALL SELECT 'travelers', 'adults_missing', count(*) FILTER (WHERE NumberOfAdults IS NULL) FROM travelers
+  UNION ALL SELECT 'travelers', 'children_missing', count(*) FILTER (WHERE NumberOfChildren IS NULL) FROM travelers
+  UNION ALL SELECT 'visit_history', 'exact_repeat', coalesce(sum(copies - 1), 0) FROM vc
+  UNION ALL SELECT 'visit_history', 'id_reused', count(*) FROM vc WHERE HistoryID IN (SELECT HistoryID FROM vr)
+  UNION ALL SELECT 'visit_history', 'date_unparsed', count(*) FILTER (WHERE VisitDate IS NOT NULL AND d IS NULL) FROM vp
+  UNION ALL SELECT 'visit_history', 'date_null', count(*) FILTER (WHERE VisitDate IS NULL) FROM visit_history
+  UNION ALL SELECT 'visit_history', 'user_null', count(*) FILTER (WHERE UserID IS NULL) FROM visit_history
+  UNION ALL SELECT 'visit_history', 'destination_null', count(*) FILTER (WHERE DestinationID IS NULL) FROM visit_history
+  UNION ALL SELECT 'visit_history', 'user_unknown', count(*) FROM visit_history
+         WHERE UserID IS NOT NULL AND UserID NOT IN (SELECT UserID FROM travelers WHERE UserID IS NOT NULL)
+  UNION ALL SELECT 'visit_history', 'destination_unknown', count(*) FROM visit_history
+         WHERE DestinationID IS NOT NULL
+           AND DestinationID NOT IN (SELECT DestinationID FROM destinations WHERE DestinationID IS NOT NULL)
+  UNION ALL SELECT 'reviews', 'exact_repeat', coalesce(sum(copies - 1), 0) FROM rc
+  UNION ALL SELECT 'reviews', 'rating_missing', count(*) FILTER (WHERE Rating IS NULL OR isnan(Rating)) FROM reviews
+  UNION ALL SELECT 'reviews', 'user_null', count(*) FILTER (WHERE UserID IS NULL) FROM reviews
+  UNION ALL SELECT 'reviews', 'destination_null', count(*) FILTER (WHERE DestinationID IS NULL) FROM reviews
+  UNION ALL SELECT 'reviews', 'user_unknown', count(*) FROM reviews
+         WHERE UserID IS NOT NULL AND UserID NOT IN (SELECT UserID FROM travelers WHERE UserID IS NOT NULL)
+  UNION ALL SELECT 'reviews', 'destination_unknown', count(*) FROM reviews
+         WHERE DestinationID IS NOT NULL
+           AND DestinationID NOT IN (SELECT DestinationID FROM destinations WHERE DestinationID IS NOT NULL))
+SELECT table_name, check_name, CAST(failing_rows AS BIGINT) AS failing_rows FROM r"""
