@@ -94,6 +94,11 @@ def similarity_topk_all(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     return content.similar_destinations(units_of(spark, data_dir), k)
 
 
+def similarity_topk_approx(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Up to k similar destinations per destination from an inverted-file index (high recall)."""
+    return content.approx_similar_destinations(units_of(spark, data_dir), k).drop("rank")
+
+
 def recommend_similar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request with a known seed destination, the most similar other destinations."""
     return hybrid.recommend_similar(requests_of(spark, data_dir), units_of(spark, data_dir),
