@@ -214,11 +214,12 @@ def regressor_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosted_regressor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the boosted-tree regressor, store it, reload it and predict every training row."""
+    """Predictions of the boosted-tree regressor for every training row, from the model the
+    training job fitted and stored (reloaded from storage, not refitted)."""
     from wayfarer.operators import boosting
-    from wayfarer.session import scratch_path
-    training = regressor_training_set(spark, data_dir).checkpoint(eager=True)
-    path = scratch_path(spark, "regressor")
-    boosting.save(boosting.fit(training), path)
-    reloaded = boosting.load(path)
+    from wayfarer.plans import pipeline
+    from wayfarer.sources import store
+    _, model_dir = pipeline.bundle(spark, data_dir)
+    training = store.read_stored(spark, model_dir, "regressor_training_set")
+    reloaded = boosting.load(f"{model_dir.rstrip('/')}/regressor")
     return boosting.predict(reloaded, training).select("UserID", "DestinationID", "label", "prediction")

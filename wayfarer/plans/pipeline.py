@@ -111,12 +111,26 @@ def train(spark: SparkSession, processed_dir: str, model_dir: str, neighbours: i
     # Serving needs the catalog and the visited pairs next to the models.
     store.write_table(catalog, model_dir, "destination_catalog")
     store.write_table(interactions.select("UserID", "DestinationID"), model_dir, "visited_pairs")
-    names = [("encoded_catalog", "encoded_catalog"), ("feature_vectors", "feature_vectors"),
-             ("similar_destinations", "similar_destinations"), ("user_factors", "user_factors"),
-             ("item_factors", "item_factors"), ("singular_values", "singular_values"),
-             ("regressor_training_rows", "regressor_training_set")]
-    counts = [(component, store.read_stored(spark, model_dir, table).count()) for component, table in names]
-    return spark.createDataFrame(counts, "component string, row_count bigint")
+    return component_counts(spark, model_dir)
+
+
+COMPONENTS = [("encoded_catalog", "encoded_catalog"), ("feature_vectors", "feature_vectors"),
+              ("similar_destinations", "similar_destinations"), ("user_factors", "user_factors"),
+              ("item_factors", "item_factors"), ("singular_values", "singular_values"),
+              ("regressor_training_rows", "regressor_training_set")]
+
+
+def component_counts(spark: SparkSession, model_dir: str) -> DataFrame:
+    """Row count of every stored component (counted from the stored tables)."""
+    parts = [store.read_stored(spark, model_dir, table).select(F.lit(component).alias("component"))
+             for component, table in COMPONENTS]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    counted = union.groupBy("component").agg(F.count(F.lit(1)).alias("row_count"))
+    names = spark.createDataFrame([(c,) for c, _ in COMPONENTS], "component string")
+    return names.join(counted, "component", "left").select(
+        "component", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
 
 
 def load_factors(spark: SparkSession, model_dir: str) -> SvdResult:
@@ -153,7 +167,7 @@ def bundle(spark: SparkSession, data_dir: str) -> tuple[str, str]:
         processed = scratch_path(spark, "processed")
         models = scratch_path(spark, "models")
         preprocess(spark, data_dir, processed).collect()
-        train(spark, processed, models).collect()
+        train(spark, processed, models)
         _BUNDLES[key] = (processed, models)
     return _BUNDLES[key]
 
@@ -171,10 +185,10 @@ def dataset_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preprocess, then train from the processed tables only; component row counts."""
-    processed = scratch_path(spark, "processed")
-    preprocess(spark, data_dir, processed).collect()
-    return train(spark, processed, scratch_path(spark, "models"))
+    """Preprocess, then train from the processed tables only; component row counts.
+    The stored bundle is the one later serving jobs of this session restore."""
+    _, models = bundle(spark, data_dir)
+    return component_counts(spark, models)
 
 
 def serve_hybrid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
