@@ -30,6 +30,7 @@ CASES = [
     ("request_user_cards", sql.REQUEST_USER_CARDS_SQL),
     ("unreviewed_destinations", sql.UNREVIEWED_DESTINATIONS_SQL),
     ("raw_validation_report", sql.RAW_VALIDATION_REPORT_SQL),
+    ("user_type_counts", sql.USER_TYPE_COUNTS_SQL),
 ]
 
 

@@ -15,6 +15,7 @@ CASES = [
     ("feedback_late_arrivals", sql.FEEDBACK_LATE_ARRIVALS_SQL),
     ("feedback_by_destination_type", sql.FEEDBACK_BY_DESTINATION_TYPE_SQL),
     ("destination_performance_report", sql.DESTINATION_PERFORMANCE_REPORT_SQL),
+    ("feedback_history", sql.FEEDBACK_HISTORY_SQL),
 ]
 
 

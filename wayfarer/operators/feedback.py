@@ -70,3 +70,25 @@ def feedback_by_destination_type(events: DataFrame, catalog: DataFrame) -> DataF
     return (j.groupBy("Type").agg(F.count(F.lit(1)).alias("events"),
                                   F.count_if(F.col("feedback") == "interested").alias("interested"))
             .withColumn("interest_rate", F.col("interested") / F.col("events")))
+
+
+def feedback_history(events: DataFrame) -> DataFrame:
+    """All events in arrival (log offset) order, numbered from 1 without a global window."""
+    return global_position(events.select(*EVENT_COLUMNS), [F.col("log_offset").asc()], "arrival_position")
+
+
+def append_feedback(events: DataFrame, path: str) -> None:
+    """Append typed events to a JSON Lines log (timestamps keep their microseconds)."""
+    (events.select(*EVENT_COLUMNS[1:]).write.mode("append")
+     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path))
+
+
+def read_feedback_json(spark, path: str) -> DataFrame:
+    """Read a JSON Lines feedback log written by `append_feedback` with its declared schema."""
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("timestamp", T.TimestampNTZType()),
+                           T.StructField("user_id", T.LongType()),
+                           T.StructField("destination_id", T.LongType()),
+                           T.StructField("feedback", T.StringType())])
+    return (spark.read.schema(schema).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+            .json(path))

@@ -67,3 +67,11 @@ def user_profiles(travelers: DataFrame, visits: DataFrame, destinations: DataFra
     out = (t.join(fav, "UserID", "left").join(totals, "UserID", "left")
            .withColumn("TotalVisits", F.coalesce("TotalVisits", F.lit(0).cast("bigint"))))
     return out.withColumn("ActivityLevel", activity_level(F.col("TotalVisits"))).select(*PROFILE_COLUMNS)
+
+
+def user_type_counts(visits: DataFrame, destinations: DataFrame) -> DataFrame:
+    """Visits per (traveler, destination type), for visits with a traveler and a known destination."""
+    v = (distinct_visits(visits).select("UserID", "DestinationID")
+         .where(F.col("UserID").isNotNull() & F.col("DestinationID").isNotNull())
+         .join(destination_types(destinations).select("DestinationID", "Type"), "DestinationID", "inner"))
+    return v.groupBy("UserID", "Type").agg(F.count(F.lit(1)).alias("VisitCount"))

@@ -161,3 +161,9 @@ def raw_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     store.write_table(validation.quarantine(visits, t.visit_history.columns), out, "visit_history")
     store.write_table(validation.quarantine(reviews, t.reviews.columns), out, "reviews")
     return validation.validation_report(t.destinations, t.travelers, visits, reviews)
+
+
+def user_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per traveler and destination type (the counts behind favorite types)."""
+    t = Tables(spark, data_dir)
+    return profiles.user_type_counts(t.visit_history, t.destinations)

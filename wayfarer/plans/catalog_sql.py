@@ -232,3 +232,5 @@ r AS (
          WHERE DestinationID IS NOT NULL
            AND DestinationID NOT IN (SELECT DestinationID FROM destinations WHERE DestinationID IS NOT NULL))
 SELECT table_name, check_name, CAST(failing_rows AS BIGINT) AS failing_rows FROM r"""
+
+USER_TYPE_COUNTS_SQL = f"WITH {_VISITS}, {_FAVORITES} SELECT UserID, Type, VisitCount FROM fc"

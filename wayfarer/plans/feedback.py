@@ -65,3 +65,8 @@ def destination_performance_report(spark: SparkSession, data_dir: str) -> DataFr
                       F.coalesce("visitors", zero).alias("visitors"), F.coalesce("reviews", zero).alias("reviews"),
                       "AvgRating", "CompositeScore", F.coalesce("interested", zero).alias("interested"),
                       F.coalesce("not_interested", zero).alias("not_interested"))
+
+
+def feedback_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All valid feedback events in arrival order with their position in the log."""
+    return feedback.feedback_history(load_events(Tables(spark, data_dir)))

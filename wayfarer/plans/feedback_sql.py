@@ -79,3 +79,6 @@ SELECT c.DestinationID,
        (SELECT count(*) FROM events e WHERE e.destination_id = c.DestinationID AND e.feedback = 'not_interested')
          AS not_interested
 FROM catalog c"""
+
+FEEDBACK_HISTORY_SQL = f"""WITH {_EVENTS}
+SELECT *, row_number() OVER (ORDER BY log_offset) AS arrival_position FROM events"""

@@ -11,9 +11,16 @@ from pyspark.sql import types as T
 PROCESSED = ("destination_catalog", "user_profiles", "interactions")
 
 
-def write_table(df: DataFrame, base: str, name: str) -> str:
+def write_table(df: DataFrame, base: str, name: str, fmt: str = "parquet") -> str:
+    """Write one component, replacing any earlier version; CSV gets a header row."""
     path = f"{base.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if fmt == "csv":
+        # Keep strings exactly as they are: no trimming of surrounding white space.
+        (writer.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(path))
+    else:
+        writer.parquet(path)
     return path
 
 

@@ -95,6 +95,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
     if fmt == "csv":
         # Headered CSV exports: the usual missing-value tokens and NaN become NULL.
         raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .csv(f"{base_dir.rstrip('/')}/{name}.csv"))
         tokens = ["", "NA", "N/A", "null", "NULL", "NaN", "nan"]
         cols = []
