@@ -34,27 +34,35 @@ def _kind(path: str) -> Column:
 
 
 def parse_lines(log: DataFrame) -> DataFrame:
-    """Add `_valid` and the typed event columns to rows of (log_offset, line)."""
+    """Add `_valid` and the typed event columns to rows of (log_offset, line).
+
+    Each line is parsed once. The typed fields and the validity flag leave through a
+    one-row `inline` generator: a filter on generator output cannot be pushed below it, so
+    the optimizer never copies the parse into a filter condition."""
+    if not log.isStreaming:
+        parallelism = log.sparkSession.sparkContext.defaultParallelism
+        if log.rdd.getNumPartitions() < parallelism:
+            # A log stored as one small file is a single split: spread the parsing.
+            log = log.repartition(parallelism)
     parsed = log.select("log_offset", "line", F.try_parse_json(F.col("line")).alias("_v"))
     ts_text = F.expr("try_variant_get(_v, '$.timestamp', 'string')")
     user_kind, dest_kind = _kind("$.user_id"), _kind("$.destination_id")
     feedback = F.expr("try_variant_get(_v, '$.feedback', 'string')")
-    typed = parsed.select(
-        "log_offset", "line",
-        (F.col("line").rlike(_OBJECT_SHAPE) & F.expr("schema_of_variant(_v)").startswith("OBJECT<"))
-        .alias("_object"),
-        F.when((_kind("$.timestamp") == "STRING") & ts_text.rlike(_TS_SHAPE),
-               ts_text.try_cast("timestamp_ntz")).alias("timestamp"),
-        F.when(user_kind.isin(*_INTEGER_KINDS), F.expr("try_variant_get(_v, '$.user_id', 'bigint')"))
-        .alias("user_id"),
-        (user_kind.isNull() | (user_kind == "VOID") | user_kind.isin(*_INTEGER_KINDS)).alias("_user_ok"),
-        F.when(dest_kind.isin(*_INTEGER_KINDS), F.expr("try_variant_get(_v, '$.destination_id', 'bigint')"))
-        .alias("destination_id"),
-        F.when((_kind("$.feedback") == "STRING") & feedback.isin(*FEEDBACK_VALUES), feedback).alias("feedback"))
-    valid = (F.coalesce(F.col("_object"), F.lit(False)) & F.col("timestamp").isNotNull()
-             & F.coalesce(F.col("_user_ok"), F.lit(False)) & F.col("destination_id").isNotNull()
-             & F.col("feedback").isNotNull())
-    return typed.withColumn("_valid", valid)
+    obj = F.coalesce(F.col("line").rlike(_OBJECT_SHAPE) & F.expr("schema_of_variant(_v)").startswith("OBJECT<"),
+                     F.lit(False))
+    timestamp = F.when((_kind("$.timestamp") == "STRING") & ts_text.rlike(_TS_SHAPE),
+                       ts_text.try_cast("timestamp_ntz"))
+    user_id = F.when(user_kind.isin(*_INTEGER_KINDS), F.expr("try_variant_get(_v, '$.user_id', 'bigint')"))
+    user_ok = F.coalesce(user_kind.isNull() | (user_kind == "VOID") | user_kind.isin(*_INTEGER_KINDS), F.lit(False))
+    dest_id = F.when(dest_kind.isin(*_INTEGER_KINDS), F.expr("try_variant_get(_v, '$.destination_id', 'bigint')"))
+    fb = F.when((_kind("$.feedback") == "STRING") & feedback.isin(*FEEDBACK_VALUES), feedback)
+    fields = F.struct(timestamp.alias("timestamp"), user_id.alias("user_id"), dest_id.alias("destination_id"),
+                      fb.alias("feedback"), obj.alias("_object"), user_ok.alias("_user_ok"))
+    typed = parsed.select("log_offset", "line", F.inline(F.array(fields)))
+    valid = (F.col("_object") & F.col("timestamp").isNotNull() & F.col("_user_ok")
+             & F.col("destination_id").isNotNull() & F.col("feedback").isNotNull())
+    return typed.select("log_offset", "line", "timestamp", "user_id", "destination_id", "feedback",
+                        valid.alias("_valid"))
 
 
 def valid_events(log: DataFrame) -> DataFrame:
