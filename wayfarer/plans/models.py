@@ -48,8 +48,16 @@ def matrix_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def svd_of(spark: SparkSession, data_dir: str, exact: bool = True) -> SvdResult:
-    return _memo(spark, data_dir, f"svd-{exact}",
-                 lambda: collaborative.factorize(matrix_of(spark, data_dir), exact=exact))
+    """Exact factors come from the session's stored training bundle when one exists (the
+    training job fits them from the same interactions); otherwise they are fitted here."""
+    def build():
+        if exact:
+            from wayfarer.plans import pipeline
+            stored = pipeline.stored_factors(spark, data_dir)
+            if stored is not None:
+                return stored
+        return collaborative.factorize(matrix_of(spark, data_dir), exact=exact)
+    return _memo(spark, data_dir, f"svd-{exact}", build)
 
 
 def vocabulary_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,13 +134,25 @@ def component_counts(spark: SparkSession, model_dir: str) -> DataFrame:
 
 
 def load_factors(spark: SparkSession, model_dir: str) -> SvdResult:
+    """Factor tables and singular values restored from a model folder."""
     users = store.read_stored(spark, model_dir, "user_factors")
     items = store.read_stored(spark, model_dir, "item_factors")
-    k = store.read_stored(spark, model_dir, "singular_values").count()
-    n_users, n_items = users.count(), items.count()
-    if k < 1:
+    sigma = [r.singular_value for r in store.read_stored(spark, model_dir, "singular_values").orderBy("i").collect()]
+    matrix = store.read_stored(spark, model_dir, "user_item_matrix")
+    sizes = matrix.agg(F.max("user_idx").alias("u"), F.max("item_idx").alias("i")).first()
+    n_users = 0 if sizes["u"] is None else int(sizes["u"]) + 1
+    n_items = 0 if sizes["i"] is None else int(sizes["i"]) + 1
+    if not sigma:
         return SvdResult(0, n_users, n_items, [], None, None, 0)
-    return SvdResult(int(k), n_users, n_items, [], items, users, 0)
+    return SvdResult(len(sigma), n_users, n_items, sigma, items, users, 0)
+
+
+def stored_factors(spark: SparkSession, data_dir: str) -> SvdResult | None:
+    """The exact factors of this session's bundle for data_dir, if it has been trained."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    if key not in _BUNDLES:
+        return None
+    return load_factors(spark, _BUNDLES[key][1])
 
 
 def serve(spark: SparkSession, model_dir: str, requests: DataFrame, out_path: str) -> DataFrame:
