@@ -33,15 +33,15 @@ def rating_histogram(catalog: DataFrame, bins: int = 20) -> DataFrame:
     """Counts of AvgRating in `bins` equal-width bins over [min, max]; the maximum lands in
     the last bin; a single bin when all values are equal."""
     spark = catalog.sparkSession
-    stats = catalog.agg(F.min("AvgRating").alias("lo"), F.max("AvgRating").alias("hi"))
+    stats = catalog.agg(F.struct(F.min("AvgRating").alias("lo"), F.max("AvgRating").alias("hi"))).scalar()
     w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    binned = (catalog.select("AvgRating").crossJoin(F.broadcast(stats))
+    binned = (catalog.select("AvgRating", stats.alias("_s")).select("AvgRating", "_s.*")
               .select(F.when(F.col("hi") == F.col("lo"), F.lit(1))
                       .otherwise(F.least(F.floor((F.col("AvgRating") - F.col("lo")) / w) + 1,
                                          F.lit(bins))).cast("int").alias("bin")))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("destination_count"))
-    grid = (spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-            .crossJoin(F.broadcast(stats))
+    grid = (spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"), stats.alias("_s"))
+            .select("bin", "_s.*")
             .where((F.col("hi") != F.col("lo")) | (F.col("bin") == 1))
             .select("bin",
                     F.when(F.col("hi") == F.col("lo"), F.col("lo"))

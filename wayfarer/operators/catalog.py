@@ -15,16 +15,15 @@ CATALOG_COLUMNS = ["DestinationID", "Name", "State", "Type", "Popularity", "Best
                    "BudgetLevel", "CompositeScore"]
 
 
-def distinct_reviews(reviews: DataFrame) -> DataFrame:
+def distinct_reviews(reviews: DataFrame, with_text_flag: bool = True) -> DataFrame:
     """Reviews with exact copies removed, projected to the columns the jobs use.
 
-    Copies share their ReviewID, so the projection keeps the id and a has-text flag
-    instead of shuffling the review text itself."""
-    return (reviews
-            .select("ReviewID", "DestinationID", "UserID", "Rating",
-                    F.col("ReviewText").isNotNull().alias("HasText"))
-            .distinct()
-            .withColumn("Rating", nan_to_null(F.col("Rating"))))
+    Copies share their ReviewID, so the projection keeps the id (and, when asked, a
+    has-text flag) instead of shuffling the review text; without the flag the text column
+    is not even read."""
+    cols = ["ReviewID", "DestinationID", "UserID", "Rating"]
+    extra = [F.col("ReviewText").isNotNull().alias("HasText")] if with_text_flag else []
+    return reviews.select(*cols, *extra).distinct().withColumn("Rating", nan_to_null(F.col("Rating")))
 
 
 def distinct_visits(visits: DataFrame) -> DataFrame:
@@ -58,18 +57,18 @@ def popularity_quartiles(destinations: DataFrame, approx: bool = False, accuracy
     first = base.agg(median.cast("double").alias("median"),
                      F.count(F.lit(1)).alias("n"),
                      F.count_if(F.col("p").isNull()).alias("n_imputed"))
-    filled = base.crossJoin(F.broadcast(first.select("median"))).select(
-        F.coalesce("p", "median").alias("p"))
+    # The median is a one-row result: a scalar subquery, not a join.
+    filled = base.select(F.coalesce(F.col("p"), first.select("median").scalar()).alias("p"))
     if approx:
         q = F.percentile_approx("p", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy)
     else:
         q = F.percentile("p", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    second = filled.agg(q.alias("q"))
-    return (first.crossJoin(second)
+    cuts = filled.agg(q.alias("q")).scalar()
+    return (first.withColumn("_q", cuts)
             .select(F.col("median").cast("double"),
-                    F.col("q")[0].cast("double").alias("p25"),
-                    F.col("q")[1].cast("double").alias("p50"),
-                    F.col("q")[2].cast("double").alias("p75"),
+                    F.col("_q")[0].cast("double").alias("p25"),
+                    F.col("_q")[1].cast("double").alias("p50"),
+                    F.col("_q")[2].cast("double").alias("p75"),
                     "n", "n_imputed"))
 
 
@@ -79,13 +78,15 @@ def destination_catalog(destinations: DataFrame, reviews: DataFrame, quartiles:
     budget level and composite score."""
     if quartiles is None:
         quartiles = popularity_quartiles(destinations)
-    q = F.broadcast(quartiles.select("median", "p25", "p50", "p75"))
+    # One row of cut points, attached as a scalar subquery.
+    q = quartiles.select(F.struct("median", "p25", "p50", "p75")).scalar()
     stats = review_stats(reviews)
-    pop = F.coalesce(nan_to_null(F.col("Popularity")), F.col("median"))
-    d = (destinations.crossJoin(q)
+    pop = F.coalesce(nan_to_null(F.col("Popularity")), F.col("_q.median"))
+    d = (destinations.withColumn("_q", q)
          .select("DestinationID", "Name", "State",
                  F.coalesce(F.col("Type"), F.lit("General")).alias("Type"),
-                 pop.alias("Popularity"), "BestTimeToVisit", "p25", "p50", "p75"))
+                 pop.alias("Popularity"), "BestTimeToVisit", F.col("_q.p25").alias("p25"),
+                 F.col("_q.p50").alias("p50"), F.col("_q.p75").alias("p75")))
     d = d.withColumn("Season", normalize_season(F.col("BestTimeToVisit")))
     d = d.withColumn("PopularityTier",
                      F.when(F.col("Popularity") <= F.col("p25"), TIER_LABELS[0])

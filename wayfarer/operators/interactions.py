@@ -29,7 +29,7 @@ def visit_pair_stats(visits: DataFrame) -> DataFrame:
 
 
 def review_pair_stats(reviews: DataFrame) -> DataFrame:
-    r = distinct_reviews(reviews).where(F.col("UserID").isNotNull() & F.col("DestinationID").isNotNull())
+    r = distinct_reviews(reviews, with_text_flag=False).where(F.col("UserID").isNotNull() & F.col("DestinationID").isNotNull())
     return r.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("nr"),
                                 F.count("Rating").alias("cr"),
                                 F.sum("Rating").alias("sr"))

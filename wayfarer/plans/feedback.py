@@ -54,7 +54,7 @@ def destination_performance_report(spark: SparkSession, data_dir: str) -> DataFr
     visits = (catalog.distinct_visits(t.visit_history).where(F.col("DestinationID").isNotNull())
               .groupBy("DestinationID").agg(F.count(F.lit(1)).alias("visits"),
                                             F.countDistinct("UserID").alias("visitors")))
-    reviews = (catalog.distinct_reviews(t.reviews).where(F.col("DestinationID").isNotNull())
+    reviews = (catalog.distinct_reviews(t.reviews, with_text_flag=False).where(F.col("DestinationID").isNotNull())
                .groupBy("DestinationID").agg(F.count(F.lit(1)).alias("reviews")))
     fb = (feedback.feedback_per_destination(load_events(t))
           .select(F.col("destination_id").alias("DestinationID"), "interested", "not_interested"))

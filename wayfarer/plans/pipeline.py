@@ -38,15 +38,15 @@ def _sorted_distinct(df: DataFrame, col: str) -> DataFrame:
 
 
 def metadata_record(catalog: DataFrame, profiles: DataFrame, interactions: DataFrame) -> DataFrame:
-    counts = (catalog.agg(F.count(F.lit(1)).alias("destinations_count"))
-              .crossJoin(profiles.agg(F.count(F.lit(1)).alias("users_count")))
-              .crossJoin(interactions.agg(F.count(F.lit(1)).alias("interactions_count"))))
-    types = _sorted_distinct(catalog, "Type").withColumnRenamed("Type", "destination_types")
-    states = _sorted_distinct(catalog, "State").withColumnRenamed("State", "states")
-    return (counts.crossJoin(types).crossJoin(states)
-            .select("destinations_count", "users_count", "interactions_count",
-                    F.coalesce("destination_types", F.array().cast("array<string>")).alias("destination_types"),
-                    F.coalesce("states", F.array().cast("array<string>")).alias("states"),
+    # Each part is a one-row result: scalar subqueries on the catalog count row.
+    users = profiles.agg(F.count(F.lit(1))).scalar()
+    pairs = interactions.agg(F.count(F.lit(1))).scalar()
+    types = _sorted_distinct(catalog, "Type").scalar()
+    states = _sorted_distinct(catalog, "State").scalar()
+    return (catalog.agg(F.count(F.lit(1)).alias("destinations_count"))
+            .select("destinations_count", users.alias("users_count"), pairs.alias("interactions_count"),
+                    F.coalesce(types, F.array().cast("array<string>")).alias("destination_types"),
+                    F.coalesce(states, F.array().cast("array<string>")).alias("states"),
                     F.localtimestamp().alias("processing_date")))
 
 
@@ -67,10 +67,9 @@ def preprocess(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
                                            F.avg("AvgRating").alias("mean_rating"),
                                            F.coalesce(F.sum("ReviewCount"), F.lit(0)).cast("bigint")
                                            .alias("total_reviews"))
-    u = written["user_profiles"].agg(F.count(F.lit(1)).alias("users"))
-    i = written["interactions"].agg(F.count(F.lit(1)).alias("interactions"))
-    return c.crossJoin(u).crossJoin(i).select("destinations", "users", "interactions", "mean_rating",
-                                              "total_reviews")
+    u = written["user_profiles"].agg(F.count(F.lit(1))).scalar()
+    i = written["interactions"].agg(F.count(F.lit(1))).scalar()
+    return c.select("destinations", u.alias("users"), i.alias("interactions"), "mean_rating", "total_reviews")
 
 
 def read_metadata(spark: SparkSession, out_dir: str) -> DataFrame:
