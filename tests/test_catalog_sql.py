@@ -39,3 +39,17 @@ CASES = [
 def test_matches_sql(spark, sf001, odd_dir, name, query, which):
     data_dir = sf001 if which == "sf0.01" else odd_dir
     assert_same(getattr(jobs, name)(spark, data_dir), data_dir, query)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_sorted_quantiles_equal_percentile(spark, sf001, odd_dir, which):
+    """The distributed-sort path for many distinct values gives the same cut points."""
+    from wayfarer.operators import catalog as ops
+    from wayfarer.sources.tables import read_table
+    d = sf001 if which == "sf0.01" else odd_dir
+    dest = read_table(spark, d, "destinations")
+    small = ops.popularity_quartiles(dest).first()
+    forced = ops.popularity_quartiles(dest, max_distinct=0).first()
+    assert forced.n == small.n and forced.n_imputed == small.n_imputed
+    for a, b in zip(forced[:4], small[:4]):
+        assert a == pytest.approx(b, abs=1e-12)

@@ -43,13 +43,50 @@ def review_stats(reviews: DataFrame) -> DataFrame:
                  F.count_if(F.col("HasText")).alias("TextReviewCount")))
 
 
-def popularity_quartiles(destinations: DataFrame, approx: bool = False, accuracy: int = 10000) -> DataFrame:
+# Above this many distinct values, exact quantiles switch from Spark's `percentile` (whose
+# final buffer holds every distinct value in one task) to a distributed sort.
+MAX_PERCENTILE_DISTINCT = 1_000_000
+
+
+def _sorted_quantiles(values: DataFrame, col: str, qs: list[float]) -> list:
+    """Exact linearly interpolated quantiles by a distributed sort: only the at most two rows
+    around each position q*(n-1) reach the driver."""
+    from wayfarer.operators.ranking import global_position
+    present = values.select(col).where(F.col(col).isNotNull())
+    n = present.count()
+    if n == 0:
+        return [None] * len(qs)
+    wanted = {}
+    for q in qs:
+        pos = q * (n - 1)
+        wanted[q] = (int(pos // 1), int(-(-pos // 1)), pos - pos // 1)
+    positions = sorted({p for lo, hi, _ in wanted.values() for p in (lo, hi)})
+    ranked = global_position(present, [F.col(col).asc()], "_pos", base=0)
+    at = {r["_pos"]: r[col] for r in ranked.where(F.col("_pos").isin(positions)).collect()}
+    return [at[lo] + (at[hi] - at[lo]) * frac for lo, hi, frac in wanted.values()]
+
+
+def popularity_quartiles(destinations: DataFrame, approx: bool = False, accuracy: int = 10000,
+                         max_distinct: int = MAX_PERCENTILE_DISTINCT) -> DataFrame:
     """Median of present popularity, then p25/p50/p75 after imputing missing values with it.
 
-    Exact mode uses `percentile`, whose buffer grows with the number of distinct values;
+    Exact mode uses `percentile` while the number of distinct values is under
+    `max_distinct` (checked with a HyperLogLog estimate), else a distributed sort;
     approximate mode uses `percentile_approx` with relative rank error about 1/accuracy."""
     pop = nan_to_null(F.col("Popularity"))
     base = destinations.select(pop.alias("p"))
+    spark = destinations.sparkSession
+    if not approx:
+        distinct = base.agg(F.approx_count_distinct("p")).first()[0] or 0
+        if distinct > max_distinct:
+            counts = base.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("p").isNull()).alias("m")).first()
+            (median,) = _sorted_quantiles(base, "p", [0.5])
+            filled = base.select(F.coalesce(F.col("p"), F.lit(median)).alias("p"))
+            p25, p50, p75 = _sorted_quantiles(filled, "p", [0.25, 0.5, 0.75]) if median is not None \
+                else (None, None, None)
+            return spark.createDataFrame([(median, p25, p50, p75, counts["n"], counts["m"])],
+                                         "median double, p25 double, p50 double, p75 double, n bigint, "
+                                         "n_imputed bigint")
     if approx:
         median = F.percentile_approx("p", 0.5, accuracy)
     else:
