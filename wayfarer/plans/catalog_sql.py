@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the catalog and traveler jobs of `catalog.py`.
+"""Check SQL (DuckDB dialect) for the catalog and traveler jobs of `catalog.py`.
 
 Each constant states, as plain SQL over the raw tables registered as views under their
 own names, what the matching job returns; the tests compare the two. The SQL does the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feedback jobs of `feedback.py` and the streams."""
+"""Check SQL (DuckDB dialect) for the feedback jobs of `feedback.py` and the streams."""
 
 from wayfarer.plans.catalog_sql import _CATALOG
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the content, preference and matrix jobs of
+"""Check SQL (DuckDB dialect) for the content, preference and matrix jobs of
 `models.py`. These compare every request with every catalog row and every destination
 with every other one, which is what the distributed jobs avoid doing."""
 
