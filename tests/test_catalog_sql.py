@@ -31,6 +31,7 @@ CASES = [
     ("unreviewed_destinations", sql.UNREVIEWED_DESTINATIONS_SQL),
     ("raw_validation_report", sql.RAW_VALIDATION_REPORT_SQL),
     ("user_type_counts", sql.USER_TYPE_COUNTS_SQL),
+    ("destination_seasonality", sql.DESTINATION_SEASONALITY_SQL),
 ]
 
 

@@ -167,3 +167,27 @@ def user_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits per traveler and destination type (the counts behind favorite types)."""
     t = Tables(spark, data_dir)
     return profiles.user_type_counts(t.visit_history, t.destinations)
+
+
+def destination_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog destination: dated visits per visit season, the peak season (most visits,
+    ties in calendar order Spring, Summer, Fall, Winter; NULL without dated visits), and whether
+    the catalog's best season is that peak (Year-round counts as matching any peak)."""
+    t = Tables(spark, data_dir)
+    cat = build_catalog(t).select("DestinationID", "Season")
+    v = (profiles.dated_visits(t.visit_history).where(F.col("VisitDate").isNotNull()
+                                                       & F.col("DestinationID").isNotNull())
+         .groupBy("DestinationID").agg(*[F.count_if(F.col("VisitSeason") == s).alias(f"{s.lower()}_visits")
+                                         for s in ("Spring", "Summer", "Fall", "Winter")]))
+    order = {"Spring": 0, "Summer": 1, "Fall": 2, "Winter": 3}
+    peak = F.array_min(F.array(*[F.struct((-F.col(f"{s.lower()}_visits")).alias("neg"), F.lit(i).alias("o"),
+                                          F.lit(s).alias("season")) for s, i in order.items()]))
+    out = cat.join(v, "DestinationID", "left")
+    counts = [F.coalesce(F.col(f"{s.lower()}_visits"), F.lit(0)).cast("bigint").alias(f"{s.lower()}_visits")
+              for s in order]
+    out = out.select("DestinationID", "Season", *counts)
+    total = sum(F.col(f"{s.lower()}_visits") for s in order)
+    out = out.withColumn("peak_season", F.when(total > 0, peak.getField("season")))
+    return out.withColumn("season_matches_peak",
+                          F.when(F.col("peak_season").isNull(), F.lit(None).cast("boolean"))
+                          .otherwise((F.col("Season") == "Year-round") | (F.col("Season") == F.col("peak_season"))))

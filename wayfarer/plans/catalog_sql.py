@@ -234,3 +234,21 @@ r AS (
 SELECT table_name, check_name, CAST(failing_rows AS BIGINT) AS failing_rows FROM r"""
 
 USER_TYPE_COUNTS_SQL = f"WITH {_VISITS}, {_FAVORITES} SELECT UserID, Type, VisitCount FROM fc"
+
+DESTINATION_SEASONALITY_SQL = f"""WITH {_CATALOG}, {_VISITS},
+sv AS (SELECT DestinationID,
+              count(*) FILTER (WHERE VisitSeason = 'Spring') AS spring_visits,
+              count(*) FILTER (WHERE VisitSeason = 'Summer') AS summer_visits,
+              count(*) FILTER (WHERE VisitSeason = 'Fall') AS fall_visits,
+              count(*) FILTER (WHERE VisitSeason = 'Winter') AS winter_visits
+       FROM ev WHERE VisitDate IS NOT NULL AND DestinationID IS NOT NULL GROUP BY DestinationID),
+j AS (SELECT c.DestinationID, c.Season, coalesce(spring_visits, 0) AS spring_visits,
+             coalesce(summer_visits, 0) AS summer_visits, coalesce(fall_visits, 0) AS fall_visits,
+             coalesce(winter_visits, 0) AS winter_visits
+      FROM catalog c LEFT JOIN sv ON c.DestinationID = sv.DestinationID),
+p AS (SELECT *, CASE WHEN spring_visits + summer_visits + fall_visits + winter_visits = 0 THEN NULL
+                     WHEN spring_visits >= greatest(summer_visits, fall_visits, winter_visits) THEN 'Spring'
+                     WHEN summer_visits >= greatest(fall_visits, winter_visits) THEN 'Summer'
+                     WHEN fall_visits >= winter_visits THEN 'Fall' ELSE 'Winter' END AS peak_season FROM j)
+SELECT *, CASE WHEN peak_season IS NULL THEN NULL ELSE Season = 'Year-round' OR Season = peak_season END
+          AS season_matches_peak FROM p"""
