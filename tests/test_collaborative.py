@@ -69,3 +69,95 @@ def test_all_user_lists_match_dense_scores(spark, sf001, dense):
             assert gs == pytest.approx(es, abs=1e-6)
         checked += 1
     assert checked == len(users)
+
+
+def _dense_scores(dense):
+    a, users, items = dense
+    k = min(50, min(a.shape) - 1)
+    _, _, vt = np.linalg.svd(a, full_matrices=False)
+    v = vt[:k].T
+    return a @ v @ v.T, k
+
+
+def test_factor_tables(spark, sf001, dense):
+    a, users, items = dense
+    k = min(50, min(a.shape) - 1)
+    t = jobs.svd_factor_tables(spark, sf001).toPandas()
+    item_rows = t[t.side == "item"].sort_values("idx")
+    user_rows = t[t.side == "user"].sort_values("idx")
+    v = np.stack(item_rows.factors.to_numpy())
+    f = np.stack(user_rows.factors.to_numpy())
+    assert v.shape == (a.shape[1], k) and f.shape == (a.shape[0], k)
+    assert np.allclose(v.T @ v, np.eye(k), atol=1e-8)
+    assert np.allclose(f, a @ v, atol=1e-8)
+    assert list(item_rows.id) == list(items) and list(user_rows.id) == list(users)
+
+
+def _expected_request_lists(spark, sf001, dense, factor):
+    scores, _ = _dense_scores(dense)
+    a, users, items = dense
+    row_of = {u: i for i, u in enumerate(users)}
+    inter = jobs.interactions_of(spark, sf001).select("UserID", "DestinationID").toPandas()
+    visited = set(zip(inter.UserID, inter.DestinationID))
+    catalog_ids = set(r.DestinationID for r in jobs.catalog_of(spark, sf001).select("DestinationID").collect())
+    out = {}
+    for r in jobs.requests_of(spark, sf001).collect():
+        if r.user_id is None or r.user_id not in row_of:
+            continue
+        n = (10 if r.top_n is None else r.top_n) * factor
+        row = row_of[r.user_id]
+        cand = sorted(((round(scores[row, c], 9), -items[c], items[c], scores[row, c]) for c in range(len(items))
+                       if (r.user_id, items[c]) not in visited), reverse=True)[:n]
+        out[r.request_id] = [(d, s) for _, _, d, s in cand if d in catalog_ids]
+    return out
+
+
+def test_request_lists_and_leg(spark, sf001, dense):
+    expected = _expected_request_lists(spark, sf001, dense, 1)
+    got = jobs.recommend_collaborative(spark, sf001).toPandas()
+    assert set(got.request_id) == {k for k, v in expected.items() if v}
+    for rid, g in got.groupby("request_id"):
+        g = g.sort_values("rank")
+        assert list(g["rank"]) == list(range(1, len(g) + 1))
+        assert [d for d, _ in expected[rid]] == list(g.DestinationID)
+        assert np.allclose([s for _, s in expected[rid]], g.CFScore, atol=1e-6)
+    leg_expected = _expected_request_lists(spark, sf001, dense, 2)
+    leg = jobs.collaborative_leg_scores(spark, sf001).toPandas()
+    for rid, g in leg.groupby("request_id"):
+        exp = dict(leg_expected[rid])
+        assert set(g.DestinationID) == set(exp)
+        s = np.array([exp[d] for d in g.DestinationID])
+        norm = (s - s.min()) / (s.max() - s.min() + 1e-10)
+        assert np.allclose(norm, g.CFScore_normalized, atol=1e-5)
+
+
+def test_approx_lists_within_bounds(spark, sf001):
+    exact = jobs.collaborative_topn_all_users(spark, sf001).toPandas()
+    approx = jobs.collaborative_topn_approx(spark, sf001).toPandas()
+    inter = jobs.interactions_of(spark, sf001).select("UserID", "DestinationID").toPandas()
+    visited = set(zip(inter.UserID, inter.DestinationID))
+    matrix = jobs.user_item_matrix(spark, sf001).select("DestinationID").distinct().toPandas()
+    catalog_ids = set(r.DestinationID for r in jobs.catalog_of(spark, sf001).select("DestinationID").collect())
+    valid_items = set(matrix.DestinationID) & catalog_ids
+    assert approx.groupby("UserID").size().max() <= 10
+    assert all((u, d) not in visited and d in valid_items for u, d in zip(approx.UserID, approx.DestinationID))
+    hits = len(set(zip(approx.UserID, approx.DestinationID)) & set(zip(exact.UserID, exact.DestinationID)))
+    assert hits >= 0.8 * len(exact)
+
+
+def test_request_outcome_counts(spark, sf001):
+    reqs = jobs.requests_of(spark, sf001).toPandas()
+    pref = jobs.recommend_by_preferences(spark, sf001).toPandas()
+    cf = set(jobs.collaborative_leg_scores(spark, sf001).toPandas().request_id)
+    source = pref.drop_duplicates("request_id").set_index("request_id").source.to_dict()
+    expected = {}
+    for r in reqs.itertuples():
+        key = ("preferences", source[r.request_id])
+        expected[key] = expected.get(key, 0) + 1
+        has_p = r.preferences is not None
+        has_c = r.request_id in cf
+        hybrid = "both" if has_p and has_c else "preferences_only" if has_p else \
+            "collaborative_only" if has_c else "popular"
+        expected[("hybrid", hybrid)] = expected.get(("hybrid", hybrid), 0) + 1
+    got = {(r.job, r.outcome): r.requests for r in jobs.request_outcome_counts(spark, sf001).collect()}
+    assert got == expected
