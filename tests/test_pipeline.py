@@ -32,13 +32,13 @@ def test_train_components_and_regressor(spark, sf0001):
     processed, model_dir = pipeline.bundle(spark, sf0001)
     n_dest = store.read_stored(spark, processed, "destination_catalog").count()
     training = store.read_stored(spark, model_dir, "regressor_training_set")
-    model = boosting.load(f"{model_dir}/regressor")
+    model = boosting.load(model_dir, "regressor")
     pred = boosting.predict(model, training).toPandas()
     assert pred.prediction.map(math.isfinite).all()
     rmse = np.sqrt(np.mean((pred.prediction - pred.label) ** 2))
     base = np.sqrt(np.mean((pred.label.mean() - pred.label) ** 2))
     assert rmse < base
-    again = boosting.predict(boosting.load(f"{model_dir}/regressor"), training).toPandas()
+    again = boosting.predict(boosting.load(model_dir, "regressor"), training).toPandas()
     assert np.allclose(pred.prediction, again.prediction, atol=1e-9, rtol=0)
     sims = store.read_stored(spark, model_dir, "similar_destinations").count()
     assert sims == n_dest * min(10, n_dest - 1)

@@ -20,7 +20,7 @@ def _split_log(spark, data_dir, folder, parts, first=0, last=None):
         __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("log_offset")))
     for part in range(first + 1, (last or parts) + 1):
         (ranked.where(F.col("_part") == part).drop("_part").coalesce(1)
-         .write.mode("overwrite").parquet(os.path.join(folder, f"part={part:03d}")))
+         .write.parquet(os.path.join(folder, f"part={part:03d}")))
 
 
 def _rows(df):

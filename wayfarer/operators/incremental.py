@@ -2,14 +2,17 @@
 
 The table is versioned: each merge writes a new version folder and then appends a row
 to a commit log; readers take the newest committed version, so a failed merge leaves
-the previous version in place. The raw visit and review rows of every batch are kept
-by batch id (overwritten if the batch is merged again). A merge recomputes only the
-pairs its batch touches, from all stored rows of those pairs, and keeps every other
-row of the previous version; merging the same batch twice gives the same table.
+the previous version in place and nothing is ever deleted. The raw visit and review rows
+of every batch are appended to a row store; since interactions count rows equal in every
+column once, storing a batch twice changes nothing. A merge recomputes only the pairs its
+batch touches, from all stored rows of those pairs, and keeps every other row of the
+previous version; merging the same batch twice gives the same table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +25,8 @@ INTERACTIONS_SCHEMA = T.StructType([
     T.StructField("AvgInteractionRating", T.DoubleType()), T.StructField("InteractionCount", T.LongType()),
     T.StructField("InteractionScore", T.DoubleType())])
 
-_COMMITS = T.StructType([T.StructField("version", T.LongType()), T.StructField("batch_id", T.StringType())])
+_COMMITS = T.StructType([T.StructField("version", T.LongType()), T.StructField("batch_id", T.StringType()),
+                         T.StructField("suffix", T.StringType())])
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -40,10 +44,11 @@ def current_version(spark: SparkSession, table_path: str) -> int | None:
 
 
 def read_interactions(spark: SparkSession, table_path: str) -> DataFrame:
-    version = current_version(spark, table_path)
-    if version is None:
+    commits = _read_or_empty(spark, f"{table_path}/_commits", _COMMITS)
+    row = commits.orderBy(F.col("version").desc()).first()
+    if row is None:
         return spark.createDataFrame([], INTERACTIONS_SCHEMA)
-    return spark.read.schema(INTERACTIONS_SCHEMA).parquet(f"{table_path}/v={version:09d}")
+    return spark.read.schema(INTERACTIONS_SCHEMA).parquet(f"{table_path}/v={row['version']:09d}-{row['suffix']}")
 
 
 def _pairs(df: DataFrame) -> DataFrame:
@@ -55,8 +60,8 @@ def merge_batch(spark: SparkSession, table_path: str, rows_path: str, batch_id:
     """Merge one batch of raw visit and review rows into the interaction table (upsert by
     (UserID, DestinationID)); returns the new committed table."""
     visits, reviews = conform(visits, VISIT_HISTORY), conform(reviews, REVIEWS)
-    visits.write.mode("overwrite").parquet(f"{rows_path}/visits/batch_id={batch_id}")
-    reviews.write.mode("overwrite").parquet(f"{rows_path}/reviews/batch_id={batch_id}")
+    visits.write.mode("append").parquet(f"{rows_path}/visits/batch_id={batch_id}")
+    reviews.write.mode("append").parquet(f"{rows_path}/reviews/batch_id={batch_id}")
     all_visits = spark.read.schema(VISIT_HISTORY).parquet(f"{rows_path}/visits")
     all_reviews = spark.read.schema(REVIEWS).parquet(f"{rows_path}/reviews")
     touched = _pairs(visits).unionByName(_pairs(reviews)).distinct()
@@ -65,7 +70,9 @@ def merge_batch(spark: SparkSession, table_path: str, rows_path: str, batch_id:
     previous = read_interactions(spark, table_path)
     merged = previous.join(touched, PAIR, "left_anti").unionByName(recomputed)
     version = (current_version(spark, table_path) or 0) + 1
-    merged.write.mode("overwrite").parquet(f"{table_path}/v={version:09d}")
-    spark.createDataFrame([(version, str(batch_id))], _COMMITS).write.mode("append").parquet(
+    # A folder left by a merge that failed before its commit keeps its name; use a new one.
+    suffix = uuid.uuid4().hex[:8]
+    merged.write.mode("errorifexists").parquet(f"{table_path}/v={version:09d}-{suffix}")
+    spark.createDataFrame([(version, str(batch_id), suffix)], _COMMITS).write.mode("append").parquet(
         f"{table_path}/_commits")
     return read_interactions(spark, table_path)

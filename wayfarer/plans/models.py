@@ -229,5 +229,5 @@ def boosted_regressor_predictions(spark: SparkSession, data_dir: str) -> DataFra
     from wayfarer.sources import store
     _, model_dir = pipeline.bundle(spark, data_dir)
     training = store.read_stored(spark, model_dir, "regressor_training_set")
-    reloaded = boosting.load(f"{model_dir.rstrip('/')}/regressor")
+    reloaded = boosting.load(model_dir, "regressor")
     return boosting.predict(reloaded, training).select("UserID", "DestinationID", "label", "prediction")

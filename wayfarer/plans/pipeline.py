@@ -106,7 +106,7 @@ def train(spark: SparkSession, processed_dir: str, model_dir: str, neighbours: i
     training = boosting.training_set(interactions, catalog)
     store.write_table(training, model_dir, "regressor_training_set")
     training = store.read_stored(spark, model_dir, "regressor_training_set")
-    boosting.save(boosting.fit(training), f"{model_dir.rstrip('/')}/regressor")
+    boosting.save(boosting.fit(training), model_dir, "regressor")
     # Serving needs the catalog and the visited pairs next to the models.
     store.write_table(catalog, model_dir, "destination_catalog")
     store.write_table(interactions.select("UserID", "DestinationID"), model_dir, "visited_pairs")
@@ -162,8 +162,8 @@ def serve(spark: SparkSession, model_dir: str, requests: DataFrame, out_path: st
     pref = hybrid.preference_leg(requests, catalog)
     cf = hybrid.collaborative_leg(requests, res, visited, catalog).checkpoint(eager=True)
     answers = hybrid.hybrid(requests, catalog, pref, cf)
-    answers.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    store.write_table(answers, out_path, "answers")
+    return store.read_stored(spark, out_path, "answers")
 
 
 # ---- query wrappers ---------------------------------------------------------------------

@@ -1,41 +1,111 @@
-"""Writing and reading the processed tables and the model bundle.
+"""Versioned storage of processed tables, model components and stream outputs.
 
-Each component is a Parquet table in its own folder, written with overwrite so a rerun
-replaces it whole; Spark's job commit makes the new files appear together."""
+Nothing is ever deleted or overwritten. A table write creates a new version folder and
+then appends a commit record; readers take the newest committed version, so a rerun
+replaces what readers see all at once and a failed write leaves the previous version
+in place. Stream batches are written the same way (one folder per batch and run, plus a
+commit record), so a batch replayed after a restart is counted once.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PROCESSED = ("destination_catalog", "user_profiles", "interactions")
 
+_COMMITS = T.StructType([T.StructField("version", T.StringType()), T.StructField("committed_ns", T.LongType())])
+_BATCH_COMMITS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("run", T.StringType())])
+
+
+def _new_version() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+
+
+def _commit(spark: SparkSession, table_dir: str, version: str) -> None:
+    (spark.createDataFrame([(version, time.time_ns())], _COMMITS).coalesce(1)
+     .write.mode("append").parquet(f"{table_dir}/_commits"))
+
+
+def latest_version_path(spark: SparkSession, base: str, name: str) -> str:
+    table_dir = f"{base.rstrip('/')}/{name}"
+    commits = _read_or_none(spark, f"{table_dir}/_commits", _COMMITS)
+    row = None if commits is None else commits.orderBy(F.col("version").desc()).first()
+    if row is None:
+        raise FileNotFoundError(f"no committed version of {table_dir}")
+    return f"{table_dir}/v={row['version']}"
+
+
+def new_version_path(base: str, name: str) -> tuple[str, str]:
+    """(folder to write a new version into, its version id) — commit it with `commit_version`."""
+    version = _new_version()
+    return f"{base.rstrip('/')}/{name}/v={version}", version
+
+
+def commit_version(spark: SparkSession, base: str, name: str, version: str) -> None:
+    _commit(spark, f"{base.rstrip('/')}/{name}", version)
+
 
 def write_table(df: DataFrame, base: str, name: str, fmt: str = "parquet") -> str:
-    """Write one component, replacing any earlier version; CSV gets a header row."""
-    path = f"{base.rstrip('/')}/{name}"
-    writer = df.write.mode("overwrite")
+    """Write a new committed version of one component; CSV gets a header row and keeps
+    strings exactly as they are."""
+    path, version = new_version_path(base, name)
+    writer = df.write.mode("errorifexists")
     if fmt == "csv":
-        # Keep strings exactly as they are: no trimming of surrounding white space.
         (writer.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
          .option("ignoreTrailingWhiteSpace", False).csv(path))
     else:
         writer.parquet(path)
+    commit_version(df.sparkSession, base, name, version)
     return path
 
 
 def read_stored(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{base.rstrip('/')}/{name}")
+    return spark.read.parquet(latest_version_path(spark, base, name))
 
 
 def write_json_record(df: DataFrame, base: str, name: str) -> str:
-    """A one-row record as JSON Lines; timestamps keep their microseconds."""
-    path = f"{base.rstrip('/')}/{name}"
-    (df.coalesce(1).write.mode("overwrite")
+    """A one-row record as JSON Lines (new committed version); timestamps keep microseconds."""
+    path, version = new_version_path(base, name)
+    (df.coalesce(1).write.mode("errorifexists")
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path))
+    commit_version(df.sparkSession, base, name, version)
     return path
 
 
 def read_json_record(spark: SparkSession, base: str, name: str, schema: T.StructType) -> DataFrame:
     return (spark.read.schema(schema).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
-            .json(f"{base.rstrip('/')}/{name}"))
+            .json(latest_version_path(spark, base, name)))
+
+
+def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
+    """Write one stream batch under base/batch_id=N/run=R and commit it."""
+    run = _new_version()
+    df.write.mode("errorifexists").parquet(f"{base.rstrip('/')}/batch_id={batch_id}/run={run}")
+    (df.sparkSession.createDataFrame([(int(batch_id), run)], _BATCH_COMMITS).coalesce(1)
+     .write.mode("append").parquet(f"{base.rstrip('/')}/_commits"))
+
+
+def read_batches(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
+    """Rows of all committed batches (one committed run per batch), with a batch_id column."""
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType()),
+                                         T.StructField("run", T.StringType())])
+    commits = _read_or_none(spark, f"{base.rstrip('/')}/_commits", _BATCH_COMMITS)
+    data = _read_or_none(spark, base, full) if commits is not None else None
+    if commits is None or data is None:
+        return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
+    chosen = commits.groupBy("batch_id").agg(F.min("run").alias("run"))
+    return data.join(chosen, ["batch_id", "run"], "left_semi").drop("run")

@@ -2,10 +2,10 @@
 
 The feedback log is an append-only set of Parquet files of (log_offset, line). Each job
 reads it with `readStream`, keeps its progress (and any aggregation state) in a
-checkpoint folder, and writes every micro-batch into a folder named after the batch id
-with overwrite semantics. A batch replayed after a failure therefore replaces its own
-earlier, possibly partial, output: a stop at any point followed by a restart from the
-checkpoint loses no line and writes none twice.
+checkpoint folder, and writes every micro-batch into its own folder followed by a commit
+record (`sources/store.write_batch`). Readers keep one committed copy per batch, so a
+batch replayed after a failure is counted once, nothing is ever deleted, and a stop at any
+point followed by a restart from the checkpoint loses no line and writes none twice.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from wayfarer.functions.events import EVENT_SCHEMA, parse_lines
 from wayfarer.operators import feedback
+from wayfarer.sources import store
 from wayfarer.sources.tables import FEEDBACK_LOG
 
 EVENT_COLUMNS = [f.name for f in EVENT_SCHEMA.fields]
@@ -53,14 +54,8 @@ def _run(writer, available_now: bool, timeout_seconds: float | None):
 
 
 def _batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All per-batch outputs under `path` (a batch_id partition column is added)."""
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(path)
-    except Exception as err:  # nothing written yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], full)
-        raise
+    """All committed per-batch outputs under `path` (with a batch_id column)."""
+    return store.read_batches(spark, path, schema)
 
 
 def ingest_feedback(spark: SparkSession, log_path: str, events_path: str, quarantine_path: str,
@@ -70,10 +65,8 @@ def ingest_feedback(spark: SparkSession, log_path: str, events_path: str, quaran
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(batch).persist()
-        (parsed.where(F.col("_valid")).select(*EVENT_COLUMNS)
-         .write.mode("overwrite").parquet(f"{events_path}/batch_id={batch_id}"))
-        (parsed.where(~F.col("_valid")).select("log_offset", "line")
-         .write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}"))
+        store.write_batch(parsed.where(F.col("_valid")).select(*EVENT_COLUMNS), events_path, batch_id)
+        store.write_batch(parsed.where(~F.col("_valid")).select("log_offset", "line"), quarantine_path, batch_id)
         parsed.unpersist()
 
     writer = (read_log_stream(spark, log_path, max_files_per_trigger).writeStream
@@ -103,7 +96,7 @@ def run_summary_stream(spark: SparkSession, log_path: str, out_path: str, checkp
     counts = feedback.feedback_summary(events)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        store.write_batch(batch, out_path, batch_id)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_path))
@@ -142,7 +135,7 @@ def run_daily_counts_stream(spark: SparkSession, log_path: str, out_path: str, c
               .select(F.col("w.start").alias("window_start"), "event_date", "feedback", "events"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        store.write_batch(batch, out_path, batch_id)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_path))
@@ -172,7 +165,7 @@ def run_latest_state_stream(spark: SparkSession, log_path: str, state_path: str,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         events = parse_lines(batch).where(F.col("_valid")).select(*EVENT_COLUMNS)
-        feedback.latest_per_pair(events).write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
+        store.write_batch(feedback.latest_per_pair(events), state_path, batch_id)
 
     writer = (read_log_stream(spark, log_path, max_files_per_trigger).writeStream
               .foreachBatch(write_batch).option("checkpointLocation", checkpoint_path))
@@ -183,6 +176,6 @@ def read_latest_state(spark: SparkSession, state_path: str) -> DataFrame:
     return feedback.latest_per_pair(_batches(spark, state_path, LATEST_SCHEMA).drop("batch_id"))
 
 
-def compact_latest_state(spark: SparkSession, state_path: str, compacted_path: str) -> None:
-    """Fold all upserts into one snapshot (e.g. on a schedule), so reads stay cheap."""
-    read_latest_state(spark, state_path).write.mode("overwrite").parquet(compacted_path)
+def compact_latest_state(spark: SparkSession, state_path: str, snapshot_base: str) -> str:
+    """Fold all upserts into a new committed snapshot (e.g. on a schedule), so reads stay cheap."""
+    return store.write_table(read_latest_state(spark, state_path), snapshot_base, "latest_state")
