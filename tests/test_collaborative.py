@@ -161,3 +161,27 @@ def test_request_outcome_counts(spark, sf001):
         expected[("hybrid", hybrid)] = expected.get(("hybrid", hybrid), 0) + 1
     got = {(r.job, r.outcome): r.requests for r in jobs.request_outcome_counts(spark, sf001).collect()}
     assert got == expected
+
+
+def test_distributed_svd_path(spark, sf0001, monkeypatch):
+    """With the in-memory bound forced to 0, the SVD keeps its blocks as checkpointed
+    DataFrames joined to the cells (the path for matrices too large for the driver)."""
+    from wayfarer.operators import collaborative, factors
+    matrix = jobs.user_item_matrix(spark, sf0001)
+    pdf = matrix.toPandas()
+    a = np.zeros((pdf.user_idx.max() + 1, pdf.item_idx.max() + 1))
+    a[pdf.user_idx, pdf.item_idx] = pdf.InteractionScore
+    k = min(50, min(a.shape) - 1)
+    expected = np.linalg.svd(a, compute_uv=False)[:k]
+    monkeypatch.setattr(factors, "MAX_BROADCAST_BYTES", 0)
+    res = collaborative.factorize(matrix, exact=True, tol=1e-12)
+    assert res.k == k
+    assert np.allclose(res.singular_values, expected, rtol=1e-6, atol=1e-9 * expected[0])
+    # Compare the basis-independent projection A V V^T with the exact one (this small matrix
+    # is rank-deficient, so null-space columns of V are not determined).
+    v = np.stack(res.item_factors.orderBy("item_idx").toPandas().v.to_numpy())
+    _, s, vt = np.linalg.svd(a, full_matrices=False)
+    exact_v = vt[:k].T
+    assert np.allclose(a @ v @ v.T, a @ exact_v @ exact_v.T, atol=1e-6)
+    live = np.asarray(res.singular_values) > 1e-8 * expected[0]
+    assert np.allclose((v.T @ v)[np.ix_(live, live)], np.eye(live.sum()), atol=1e-6)
