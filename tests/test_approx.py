@@ -37,3 +37,17 @@ def test_approx_quartiles_rank_error(spark, sf001):
     assert ok(present, 0.5, approx.median)
     for q, got in ((0.25, approx.p25), (0.5, approx.p50), (0.75, approx.p75)):
         assert ok(filled, q, got)
+
+
+def test_split_clusters_give_same_lists(spark, sf001):
+    """Large clusters are split into hash sub-blocks; the lists do not change."""
+    from wayfarer.operators import content
+    units = models.units_of(spark, sf001)
+    whole = content.approx_similar_destinations(units, 10).toPandas()
+    split = content.approx_similar_destinations(units, 10, block_rows=16).toPandas()
+    key = ["SeedID", "rank"]
+    a = whole.sort_values(key).reset_index(drop=True)
+    b = split.sort_values(key).reset_index(drop=True)
+    assert (a.SeedID.values == b.SeedID.values).all()
+    assert (a.DestinationID.values == b.DestinationID.values).all()
+    assert np.allclose(a.SimilarityScore, b.SimilarityScore, atol=1e-12)
