@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from wayfarer.operators.blocks import blocked_top_k
 from wayfarer.operators.factors import SvdResult, truncated_svd
 from wayfarer.operators.ranking import dense_index
+from wayfarer.session import ensure_checkpoint_dir
 
 MAX_RANK = 50
 
 
 def user_item_matrix(interactions: DataFrame) -> DataFrame:
     """Scored pairs with dense 0-based row (user) and column (destination) indices."""
+    ensure_checkpoint_dir(interactions.sparkSession)
     scored = interactions.where(F.col("InteractionScore").isNotNull()).select(
         "UserID", "DestinationID", "InteractionScore").checkpoint(eager=True)
     users = dense_index(scored, "UserID", "user_idx")
@@ -29,6 +31,7 @@ def matrix_rank(n_users: int, n_items: int, max_rank: int = MAX_RANK) -> int:
 
 def factorize(matrix: DataFrame, exact: bool = True, max_rank: int = MAX_RANK, **kwargs) -> SvdResult:
     """Rank-k SVD of the matrix; factor tables keyed by UserID and DestinationID."""
+    ensure_checkpoint_dir(matrix.sparkSession)
     matrix = matrix.checkpoint(eager=True)
     sizes = matrix.agg(F.max("user_idx").alias("u"), F.max("item_idx").alias("i")).first()
     n_users = 0 if sizes["u"] is None else int(sizes["u"]) + 1

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.columns import rank_key
+from wayfarer.session import ensure_checkpoint_dir
 
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], score_col: str, k: int,
@@ -42,6 +43,7 @@ def top_k(df: DataFrame, score_col: str, k: int, id_col: str = "DestinationID",
 def global_position(df: DataFrame, order_cols: list[Column], position_col: str = "position",
                     base: int = 1) -> DataFrame:
     """Number all rows of `df` in the given order (base, base+1, ...), without a global window."""
+    ensure_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order_cols).checkpoint(eager=True)
     tagged = (ordered.withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))

@@ -64,7 +64,8 @@ _SHIPPED: set = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per SparkContext).
+    """Make this package importable in Python workers (once per SparkContext), and make
+    sure a checkpoint folder is set, since the jobs that use workers also checkpoint.
 
     Pandas UDFs defined in the package are pickled by reference, so executors need the
     package itself; it is zipped from the driver's copy and added with addPyFile, which
@@ -72,6 +73,7 @@ def ship_package(spark: SparkSession) -> None:
     import os
     import zipfile
 
+    ensure_checkpoint_dir(spark)
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:

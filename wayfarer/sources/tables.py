@@ -113,6 +113,9 @@ class Tables:
     """Lazy access to the raw tables of one folder; each table is read once per instance."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
+        from wayfarer.session import ensure_checkpoint_dir
+        # Jobs cut lineage with reliable checkpoints: make sure the session names a folder.
+        ensure_checkpoint_dir(spark)
         self.spark = spark
         self.base_dir = base_dir
         self._cache: dict[str, DataFrame] = {}
