@@ -65,3 +65,19 @@ def dense(*keys: np.ndarray) -> np.ndarray:
     for key in keys[1:]:
         out = pd.factorize(out * (int(key.max(initial=0)) + 1) + key)[0]
     return out
+
+
+def fit_logistic(x: np.ndarray, y: np.ndarray, pull: float = 0.05) -> np.ndarray:
+    """Bias and weights of a logistic regression of y (0 or 1); `pull` draws the weights of the scaled columns to 0."""
+    scale = x.std(0) + 1e-9
+    ones = np.column_stack([np.ones(len(x)), x / scale])
+    ridge = np.array([1e-6, *[pull] * x.shape[1]])
+    weights = np.zeros(ones.shape[1])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(ones @ weights, -30, 30)))
+        slope = (ones * (p * (1 - p))[:, None]).T @ ones + np.diag(ridge)
+        step = np.clip(np.linalg.solve(slope, ones.T @ (y - p) - ridge * weights), -5, 5)
+        weights += step
+        if abs(step).max() < 1e-6:
+            break
+    return weights / np.array([1.0, *scale])

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.llm import packing, quality_rules, secret_scan, simhash, toxicity
+from wayfarer.llm import cotraining, embedding_dedup, main_text, packing, quality_rules, secret_scan, segment_sampling, simhash, toxicity, warc
 from wayfarer.llm.common import read
+from wayfarer.session import scratch_path
 
 HELD_OUT = "pmod(crc32(coalesce(cast(doc_id as string), '')), 4) = 2"
 
@@ -57,3 +58,34 @@ def document_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in training sequences, with a checksum of its token ids."""
     packed = packing.pack_documents(read(spark, folder, "documents"), tokenizer("word_bpe_49k.json"))
     return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.main_text(read(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every page to web archives and returns what the archives hold of it."""
+    archives = scratch_path(spark, "archives")
+    warc.write_archives(read(spark, folder, "pages"), archives)
+    return warc.read_archives(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def vector_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every vector."""
+    return embedding_dedup.near_duplicate_vectors(read(spark, folder, "embeddings"))
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is of good quality, from its text and its metadata."""
+    docs = read(spark, folder, "documents")
+    model = cotraining.fit(docs, read(spark, folder, "labels").where(f"not {HELD_OUT}"))
+    return docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"), cotraining.quality_score(docs, model).alias("score"))
+
+
+def conversation_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Four different tokenizations of every turn of every conversation, for training that is robust to how words are cut."""
+    turns = read(spark, folder, "conversations")
+    samples = segment_sampling.sampled_segmentations(turns["text"], tokenizer("piece_bpe_32k.model"), [turns["conv_id"], turns["turn"]])
+    return turns.select("conv_id", "turn", samples.alias("samples"))

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.llm.common import split_words
+from wayfarer.llm.common import fit_logistic, split_words
 from wayfarer.session import ship_package
 
 ORDER = 4  # letters in the longest sequence counted
@@ -142,21 +142,6 @@ def _build(counts: np.ndarray) -> ToxicityModel:
             curve=np.array([-30.0, 0.0, 0.0, 0.0]))
 
 
-def _fit_curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Bias and weights of a logistic regression with a slight pull of the weights to zero."""
-    scale = x.std(0) + 1e-9
-    ones = np.column_stack([np.ones(len(x)), x / scale])
-    pull = np.diag([1e-6, *[0.05] * x.shape[1]])
-    curve = np.zeros(ones.shape[1])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(ones @ curve, -30, 30)))
-        step = np.linalg.solve((ones * (p * (1 - p))[:, None]).T @ ones + pull, ones.T @ (y - p) - pull @ curve)
-        curve += np.clip(step, -5, 5)
-        if abs(step).max() < 1e-6:
-            break
-    return curve / np.array([1.0, *scale])
-
-
 def fit(docs: DataFrame, labels: DataFrame, max_labels: int = 1_000_000) -> ToxicityModel:
     """Learn from the texts of `docs` (doc_id, text) that `labels` (doc_id, toxic) marks.
 
@@ -192,7 +177,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labels: int = 1_000_000) -> Toxi
             .mapInArrow(judge, "spelling double, words double, text double, toxic double").toArrow())
     y = (seen["toxic"].to_numpy() > 0).astype(float)
     if counts.any(1).all() and len(np.unique(y)) == 2:
-        model.curve = _fit_curve(np.column_stack([seen[name].to_numpy() for name in ("spelling", "words", "text")]), y)
+        model.curve = fit_logistic(np.column_stack([seen[name].to_numpy() for name in ("spelling", "words", "text")]), y)
     return model
 
 
