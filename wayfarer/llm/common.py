@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +30,29 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def portions(batch: pa.RecordBatch, text: str = "text", limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in slices whose texts come to about `limit` bytes, or a single longer text, so that what is
+    worked out for each word fits in memory however large a batch arrives."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 16)
+    start = 0
+    while start < batch.num_rows:
+        done = ends[start - 1] if start else 0
+        end = max(int(np.searchsorted(ends, done + limit, "right")), start + 1)
+        yield batch.slice(start, end - start)
+        start = end
+
+
+def by_portions(work: Callable[[pa.RecordBatch], pa.Array]) -> Callable[..., pa.Array]:
+    """A function of columns, the first of them texts, that lets `work` turn one slice after the other
+    into results. The slices' columns are named text, 1, 2 and so on."""
+    def whole(*columns: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays(list(columns), names=["text", *map(str, range(1, len(columns)))])
+        results = [work(portion) for portion in portions(batch)] or [work(batch)]
+        return pa.concat_arrays(results)
+
+    return whole
+
+
 @dataclass
 class Words:
     """The words of a batch of texts: each different word once, and for every occurrence

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.llm.common import fit_logistic, split_words
+from wayfarer.llm.common import by_portions, fit_logistic, portions, split_words
 from wayfarer.session import ship_package
 
 WORDS = 128  # columns that words share by a hash
@@ -119,7 +119,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> QualityMo
     rows = docs.where(chosen).select("doc_id", "text", "lang", "source", "n_chars").join(known, "doc_id", "left")
 
     def views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (portion for whole in batches for portion in portions(whole)):
             both = np.hstack([text_view(batch["text"]), metadata_view(batch["lang"], batch["source"], batch["n_chars"])])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pc.fill_null(batch["quality"].cast(pa.int32()), -1), pa.array(list(both.astype(np.float32)))],
                                              names=["doc_id", "label", "view"])
@@ -134,8 +134,8 @@ def quality_score(docs: DataFrame, model: QualityModel) -> Column:
     """The probability of good quality of each document, from its whole text, lang, source and n_chars."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("double")
-    def score(text: pa.Array, lang: pa.Array, source: pa.Array, size: pa.Array) -> pa.Array:
-        return pa.array(shared.value.score(text_view(text), metadata_view(lang, source, size)))
+    def score(batch: pa.RecordBatch) -> pa.Array:
+        return pa.array(shared.value.score(text_view(batch["text"]), metadata_view(batch["1"], batch["2"], batch["3"])))
 
-    return score(docs["text"], docs["lang"], docs["source"], docs["n_chars"])
+    judged = F.arrow_udf(lambda text, lang, source, size: by_portions(score)(text, lang, source, size), "double")
+    return judged(docs["text"], docs["lang"], docs["source"], docs["n_chars"])

@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wayfarer.llm.common import split_words
+from wayfarer.llm.common import portions, split_words
 
 END = 2  # the id that ends every document
 LENGTH = 4096
 WINDOW = 256  # sequences that are filled together
 QUADRATIC = 1 / 4096  # cost of a pair of tokens in a document, against 1 for a token
-REMEMBERED = 500_000  # words whose ids a worker keeps
+REMEMBERED = 300_000  # words whose ids a worker keeps
 
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 PLAIN = re.compile(f"[!-~{LETTERS}]+")
@@ -151,9 +151,7 @@ def _pack(tokenizer_path: str, length: int) -> callable:
             return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, SCHEMA.types)], schema=SCHEMA)
 
         for batch in batches:
-            # Few texts at a time, since their ids take more room than the texts.
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
+            for part in portions(batch):
                 ids, sizes = tokenize(part["text"])
                 for doc_id, one in zip(part["doc_id"].to_pylist(), np.split(ids, np.cumsum(sizes)[:-1])):
                     waiting.append((doc_id, 0, one, len(one)))

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.llm.common import dense, split_words
+from wayfarer.llm.common import by_portions, dense, portions, split_words
 from wayfarer.session import ship_package
 
 # Frequent function words by language; a text needs no language label to be compared with them.
@@ -115,7 +115,7 @@ def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarr
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(languages), width + 1))
-        for batch in batches:
+        for batch in (portion for whole in batches for portion in portions(whole)):
             words = split_words(batch["text"])
             if len(words.codes):
                 rows = np.column_stack([*_histograms(words), np.ones(words.n_rows)])
@@ -145,9 +145,8 @@ def quality(docs: DataFrame, references: dict[str, tuple[np.ndarray, np.ndarray]
 
     Null counts as an empty text, which has no words and fails. Without references, distances are 0."""
 
-    @F.arrow_udf(", ".join(f"{name} long" for name in MEASURES)
-                 + ", class_distance double, word_distance double, base_failed boolean, kept boolean")
-    def judge(texts: pa.Array) -> pa.Array:
+    def judge(batch: pa.RecordBatch) -> pa.Array:
+        texts = batch["text"]
         words = split_words(texts)
         measures = _measures(texts, words)
         distances = np.zeros((len(texts), 2))
@@ -165,4 +164,5 @@ def quality(docs: DataFrame, references: dict[str, tuple[np.ndarray, np.ndarray]
         return pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns],
                                           names=[*MEASURES, "class_distance", "word_distance", "base_failed", "kept"])
 
-    return judge(docs[text])
+    kind = ", ".join(f"{name} long" for name in MEASURES) + ", class_distance double, word_distance double, base_failed boolean, kept boolean"
+    return F.arrow_udf(lambda texts: by_portions(judge)(texts), kind)(docs[text])

@@ -13,6 +13,7 @@ import math
 import random
 import re
 from functools import lru_cache
+from math import exp, log, log1p
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -59,40 +60,40 @@ class Lattice:
 
         Inclusion is the probability that a cut is among those returned, given the first value left out.
         A text with k ways or fewer gives each of them, with inclusion 1."""
-        rng = random.Random(seed)
+        draw = random.Random(seed).random
         chunks = [self.steps(chunk) for chunk in CHUNK.findall(self.model.normalize(text))]
         # Highest noisy value first: value, tie-break, log-probability, chunk, place, pieces so far.
-        heap = [(-self._gumbel(rng), 0, 0.0, 0, 0, None)]
+        heap = [(log(-log(draw() or 0.5)), 0, 0.0, 0, 0, None)]
         done, count = [], 1
         while heap and len(done) <= k:
             value, _, log_p, chunk, at, pieces = heapq.heappop(heap)
             value = -value
+            # The best way on has the value of the prefix itself, so it is still the highest: follow it.
             while chunk < len(chunks):
-                ways = chunks[chunk][at]
+                steps = chunks[chunk]
+                ways = steps[at]
+                best = 0
                 if len(ways) > 1:
-                    break
-                end, ids, _ = ways[0]
+                    noisy = [p - log(-log(draw() or 0.5)) for _, _, p in ways]
+                    highest = max(noisy)
+                    best = noisy.index(highest)
+                    for i, one in enumerate(noisy):
+                        if i != best:
+                            # Moved so that the highest of them keeps the value of the prefix they continue.
+                            end, ids, p = ways[i]
+                            gap = value - log_p - one + log1p(-exp(one - highest))
+                            moved = value - max(0.0, gap) - log1p(exp(-abs(gap)))
+                            after = (chunk, end) if end < len(steps) else (chunk + 1, 0)
+                            heapq.heappush(heap, (-moved, count, log_p + p, *after, (ids, pieces)))
+                            count += 1
+                end, ids, p = ways[best]
+                log_p += p
                 pieces = ids, pieces
-                chunk, at = (chunk, end) if end < len(chunks[chunk]) else (chunk + 1, 0)
-            if chunk == len(chunks):
-                done.append((value, log_p, pieces))
-                continue
-            noisy = [log_p + p + self._gumbel(rng) for _, _, p in ways]
-            highest = max(noisy)
-            for (end, ids, p), one in zip(ways, noisy):
-                # Moved so that the highest of them is the value of the prefix they continue.
-                gap = value - one + math.log1p(-math.exp(one - highest)) if one < highest else None
-                moved = value if gap is None else value - max(0.0, gap) - math.log1p(math.exp(-abs(gap)))
-                after = (chunk, end) if end < len(chunks[chunk]) else (chunk + 1, 0)
-                heapq.heappush(heap, (-moved, count, log_p + p, *after, (ids, pieces)))
-                count += 1
+                chunk, at = (chunk, end) if end < len(steps) else (chunk + 1, 0)
+            done.append((value, log_p, pieces))
         limit = done[k][0] if len(done) > k else -math.inf
         return [(self._ids(pieces), log_p, -math.expm1(-math.exp(min(log_p - limit, 700.0)))) for _, log_p, pieces in done[:k]]
 
-    @staticmethod
-    def _gumbel(rng: random.Random) -> float:
-        return -math.log(-math.log(rng.random() or 0.5))
-
     @staticmethod
     def _ids(pieces: tuple | None) -> list[int]:
         parts = []

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.llm.common import fit_logistic, split_words
+from wayfarer.llm.common import by_portions, fit_logistic, portions, split_words
 from wayfarer.session import ship_package
 
 ORDER = 4  # letters in the longest sequence counted
@@ -99,7 +99,7 @@ def _sequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Letter sequences and, numbered after them, words of ordinary and toxic texts in one partition."""
     totals = np.zeros((2, SYMBOLS**ORDER + BUCKETS), np.int64)
-    for batch in batches:
+    for batch in (portion for whole in batches for portion in portions(whole)):
         words = split_words(batch["text"])
         if not len(words.codes):
             continue
@@ -168,7 +168,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labels: int = 1_000_000) -> Toxi
     shared = spark.sparkContext.broadcast(model)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (portion for whole in batches for portion in portions(whole)):
             x = shared.value.evidence(batch["text"])
             yield pa.RecordBatch.from_arrays([*map(pa.array, x.T), batch["toxic"].cast(pa.float64())],
                                              names=["spelling", "words", "text", "toxic"])
@@ -187,8 +187,5 @@ def toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> Colum
     Depends on the text alone. Null counts as an empty text, which gets the score of no evidence."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.score(texts))
-
-    return score(docs[text])
+    score = by_portions(lambda batch: pa.array(shared.value.score(batch["text"])))
+    return F.arrow_udf(lambda texts: score(texts), "double")(docs[text])
