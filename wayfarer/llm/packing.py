@@ -56,11 +56,14 @@ class WordTokenizer:
         return ids
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.known) + len(words) > REMEMBERED:
+        """Make sure that the ids of all the words are known, forgetting others when there are too many."""
+        if len(self.known) > REMEMBERED:
             self.known.clear()
             self.pieces.clear()
         rest = []
         for word in words:
+            if word in self.known:
+                continue
             if PLAIN.fullmatch(word) and "<|" not in word:
                 self.known[word] = b"".join([self._piece(piece) for piece in PIECES.findall(word.lower())])
             else:
@@ -72,7 +75,7 @@ class WordTokenizer:
         """All ids of the texts one after another, END after each text; and each text's number of ids."""
         words = split_words(texts)
         vocabulary = words.vocabulary.to_pylist()
-        self._learn([word for word in vocabulary if word not in self.known])
+        self._learn(vocabulary)
         ids = [self.known[word] for word in vocabulary]
         # One more word at the end of each text: END itself.
         ids.append(np.array([END], "<u4").tobytes())
