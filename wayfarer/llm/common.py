@@ -93,7 +93,8 @@ def dense(*keys: np.ndarray) -> np.ndarray:
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, pull: float = 0.05) -> np.ndarray:
     """Bias and weights of a logistic regression of y (0 or 1); `pull` draws the weights of the scaled columns to 0."""
-    scale = x.std(0) + 1e-9
+    scale = x.std(0)
+    scale = np.where(scale > 1e-9, scale, 1.0)
     ones = np.column_stack([np.ones(len(x)), x / scale])
     ridge = np.array([1e-6, *[pull] * x.shape[1]])
     weights = np.zeros(ones.shape[1])

@@ -117,7 +117,7 @@ def _branches(path: str) -> list[str]:
 
 
 def _nodes(blocks: list[tuple[str, str]]) -> list[dict]:
-    """One node for each path of the page: what its children and its text are, as hashes, and its length."""
+    """One node for each path of the page: what its children and its text are, as hashes."""
     children: dict[str, list[str]] = {}
     texts: dict[str, list[str]] = {}
     for path, text in blocks:
@@ -126,11 +126,11 @@ def _nodes(blocks: list[tuple[str, str]]) -> list[dict]:
             children.setdefault(branch, []).append(child)
             texts.setdefault(branch, []).append(text)
     code = lambda parts: xxhash.xxh64_intdigest("\n".join(parts).encode("utf-8", "replace")) >> 1
-    return [{"path": path, "style": code(children[path]), "content": code(texts[path]), "chars": sum(map(len, texts[path]))} for path in texts]
+    return [{"path": path, "style": code(children[path]), "content": code(texts[path])} for path in texts]
 
 
 BLOCKS = "array<struct<path: string, text: string>>"
-NODES = "array<struct<path: string, style: bigint, content: bigint, chars: bigint>>"
+NODES = "array<struct<path: string, style: bigint, content: bigint>>"
 
 
 def _parse(pages: pa.Array) -> pa.Array:
@@ -139,29 +139,29 @@ def _parse(pages: pa.Array) -> pa.Array:
         blocks = blocks_of(page.as_py() or "")
         rows.append({"blocks": [{"path": path, "text": text} for path, text in blocks], "nodes": _nodes(blocks)})
     block = pa.struct([("path", pa.string()), ("text", pa.string())])
-    node = pa.struct([("path", pa.string()), ("style", pa.int64()), ("content", pa.int64()), ("chars", pa.int64())])
+    node = pa.struct([("path", pa.string()), ("style", pa.int64()), ("content", pa.int64())])
     return pa.array(rows, pa.struct([("blocks", pa.list_(block)), ("nodes", pa.list_(node))]))
 
 
 def node_importance(parsed: DataFrame) -> DataFrame:
-    """The style tree of each host: path, number of pages, importance from 0 to 1, and share of the host's text.
+    """The style tree of each host: path, number of pages, importance from 0 to 1, and that of the tree's top.
 
     With m pages, c of them with one text, that text's entropy over the pages is log(c) / log(m); a
     node's text counts 1 less the mean of these. How it is built counts as the entropy of the ways in
     which it is. The more ways there are, the more this second part weighs."""
     nodes = parsed.select("host", F.inline("nodes"))
     by_path = ["host", "path"]
-    texts = (nodes.groupBy(*by_path, "content").agg(F.count("*").alias("c"), F.sum("chars").alias("chars"))
-             .groupBy(*by_path).agg(F.sum("c").alias("pages"), F.sum(F.log("c")).alias("repeated"), F.count("*").alias("texts"), F.sum("chars").alias("chars")))
+    texts = (nodes.groupBy(*by_path, "content").agg(F.count("*").alias("c"))
+             .groupBy(*by_path).agg(F.sum("c").alias("pages"), F.sum(F.log("c")).alias("repeated"), F.count("*").alias("texts")))
     styles = (nodes.groupBy(*by_path, "style").agg(F.count("*").alias("c"))
               .groupBy(*by_path).agg(F.sum(F.col("c") * F.log("c")).alias("alike"), F.count("*").alias("styles")))
-    size = nodes.where("instr(substr(path, 2), '/') = 0").groupBy("host").agg(F.sum("chars").alias("all_chars"))
     m = F.log("pages")
     text = F.when(m > 0, 1 - F.col("repeated") / F.col("texts") / m).otherwise(1.0)
     build = F.when(m > 0, 1 - F.col("alike") / F.col("pages") / m).otherwise(1.0)
     weight = F.pow(F.lit(DECAY), F.col("styles"))
-    return texts.join(styles, by_path).join(size, "host").select(
-        *by_path, "pages", ((1 - weight) * build + weight * text).alias("importance"), (F.col("chars") / F.col("all_chars")).alias("share"))
+    tree = materialize(texts.join(styles, by_path).select(*by_path, "pages", ((1 - weight) * build + weight * text).alias("importance")), "style-trees")
+    top = tree.where("instr(substr(path, 2), '/') = 0").groupBy("host").agg(F.max("importance").alias("top"))
+    return tree.join(top, "host")
 
 
 def host_of(url: Column) -> Column:
@@ -173,14 +173,14 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Blocks are trimmed, their white space is single spaces, and they are joined by newlines. A page
     without main text, or whose html is null, has an empty text. Pages without a host form one site.
-    A node is removed if at least MIN_PAGES pages of its host have it and its importance is too low,
-    unless it holds half of the host's text, as then the pages are copies and not a template."""
+    A node is removed if at least MIN_PAGES pages of its host have it and its importance is below
+    MIN_IMPORTANCE and half that of the whole page. So pages that are copies of each other keep their text."""
     ship_package(pages.sparkSession)
     parse = F.arrow_udf(_parse, f"struct<blocks: {BLOCKS}, nodes: {NODES}>")
     parsed = materialize(
         pages.select("page_id", "url", host_of(F.col("url")).alias("host"), parse("html").alias("page"))
         .select("page_id", "url", "host", "page.*"), "parsed-pages")
-    low = (node_importance(parsed).where((F.col("pages") >= MIN_PAGES) & (F.col("importance") < MIN_IMPORTANCE) & (F.col("share") < 0.5))
+    low = (node_importance(parsed).where((F.col("pages") >= MIN_PAGES) & (F.col("importance") < F.least(F.lit(MIN_IMPORTANCE), F.col("top") / 2)))
            .groupBy("host").agg(F.collect_set("path").alias("low")).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
     salted = parsed.select("page_id", "url", "host", "blocks", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int").alias("salt"))
     kept = F.filter("blocks", lambda block: ~F.exists(F.coalesce("low", F.array().cast("array<string>")),

@@ -34,9 +34,10 @@ class Lattice:
         self.model = SentencePieceProcessor(model_file=path)
         self.weight: dict[str, tuple[int, float]] = {}
         for i in range(self.model.get_piece_size()):
-            score = self.model.get_score(i)
-            if score > -1e8 and not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i)):
-                self.weight[self.model.id_to_piece(i)] = i, -sharpness * math.log(2 - score)
+            piece, rank = self.model.id_to_piece(i), 2 - self.model.get_score(i)
+            # Merges that the model never makes have a rank beyond all others; a single character is no merge.
+            if (rank < 1e8 or len(piece) == 1) and not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i)):
+                self.weight[piece] = i, -sharpness * math.log(min(rank, self.model.get_piece_size()))
         self.longest = max(map(len, self.weight))
         self.steps = lru_cache(100_000)(self._steps)
 
