@@ -23,14 +23,14 @@ EVENT_SCHEMA = T.StructType([
 
 FEEDBACK_VALUES = ["interested", "not_interested"]
 
-_TS_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+_TS_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 _OBJECT_SHAPE = r"(?s)^\s*\{.*\}\s*$"
 _INTEGER_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
 def _kind(path: str) -> Column:
     """Variant type name of a field of the parsed line (NULL when absent, VOID for JSON null)."""
-    return F.expr(f"schema_of_variant(variant_get(_v, '{path}'))")
+    return F.expr(f"schema_of_variant(variant_get(_v, '$[0]{path}'))")
 
 
 def parse_lines(log: DataFrame) -> DataFrame:
@@ -44,18 +44,23 @@ def parse_lines(log: DataFrame) -> DataFrame:
         if log.rdd.getNumPartitions() < parallelism:
             # A log stored as one small file is a single split: spread the parsing.
             log = log.repartition(parallelism)
-    parsed = log.select("log_offset", "line", F.try_parse_json(F.col("line")).alias("_v"))
-    ts_text = F.expr("try_variant_get(_v, '$.timestamp', 'string')")
-    user_kind, dest_kind = _kind("$.user_id"), _kind("$.destination_id")
-    feedback = F.expr("try_variant_get(_v, '$.feedback', 'string')")
-    obj = F.coalesce(F.col("line").rlike(_OBJECT_SHAPE) & F.expr("schema_of_variant(_v)").startswith("OBJECT<"),
+    # The parser ignores what follows the first value. Read as the only item of an array, and as the only
+    # field of an object where a bracket could end that array, a line has no place for more than one object.
+    line = F.col("line")
+    parsed = log.select("log_offset", "line", F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).alias("_v"))
+    alone = F.expr("variant_get(_v, '$[1]')").isNull() & F.when(
+        line.contains("]"), F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit("}"))).isNotNull()).otherwise(True)
+    ts_text = F.expr("try_variant_get(_v, '$[0].timestamp', 'string')")
+    user_kind, dest_kind = _kind(".user_id"), _kind(".destination_id")
+    feedback = F.expr("try_variant_get(_v, '$[0].feedback', 'string')")
+    obj = F.coalesce(F.col("line").rlike(_OBJECT_SHAPE) & _kind("").startswith("OBJECT<") & alone,
                      F.lit(False))
-    timestamp = F.when((_kind("$.timestamp") == "STRING") & ts_text.rlike(_TS_SHAPE),
+    timestamp = F.when((_kind(".timestamp") == "STRING") & ts_text.rlike(_TS_SHAPE),
                        ts_text.try_cast("timestamp_ntz"))
-    user_id = F.when(user_kind.isin(*_INTEGER_KINDS), F.expr("try_variant_get(_v, '$.user_id', 'bigint')"))
+    user_id = F.when(user_kind.isin(*_INTEGER_KINDS), F.expr("try_variant_get(_v, '$[0].user_id', 'bigint')"))
     user_ok = F.coalesce(user_kind.isNull() | (user_kind == "VOID") | user_kind.isin(*_INTEGER_KINDS), F.lit(False))
-    dest_id = F.when(dest_kind.isin(*_INTEGER_KINDS), F.expr("try_variant_get(_v, '$.destination_id', 'bigint')"))
-    fb = F.when((_kind("$.feedback") == "STRING") & feedback.isin(*FEEDBACK_VALUES), feedback)
+    dest_id = F.when(dest_kind.isin(*_INTEGER_KINDS), F.expr("try_variant_get(_v, '$[0].destination_id', 'bigint')"))
+    fb = F.when((_kind(".feedback") == "STRING") & feedback.isin(*FEEDBACK_VALUES), feedback)
     fields = F.struct(timestamp.alias("timestamp"), user_id.alias("user_id"), dest_id.alias("destination_id"),
                       fb.alias("feedback"), obj.alias("_object"), user_ok.alias("_user_ok"))
     typed = parsed.select("log_offset", "line", F.inline(F.array(fields)))

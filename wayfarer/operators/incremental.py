@@ -62,8 +62,9 @@ def merge_batch(spark: SparkSession, table_path: str, rows_path: str, batch_id:
     visits, reviews = conform(visits, VISIT_HISTORY), conform(reviews, REVIEWS)
     visits.write.mode("append").parquet(f"{rows_path}/visits/batch_id={batch_id}")
     reviews.write.mode("append").parquet(f"{rows_path}/reviews/batch_id={batch_id}")
-    all_visits = spark.read.schema(VISIT_HISTORY).parquet(f"{rows_path}/visits")
-    all_reviews = spark.read.schema(REVIEWS).parquet(f"{rows_path}/reviews")
+    # Without the batch's name, so that a row delivered in two batches still counts once.
+    all_visits = conform(spark.read.schema(VISIT_HISTORY).parquet(f"{rows_path}/visits"), VISIT_HISTORY)
+    all_reviews = conform(spark.read.schema(REVIEWS).parquet(f"{rows_path}/reviews"), REVIEWS)
     touched = _pairs(visits).unionByName(_pairs(reviews)).distinct()
     recomputed = user_destination_interactions(all_visits.join(touched, PAIR, "left_semi"),
                                                all_reviews.join(touched, PAIR, "left_semi"))

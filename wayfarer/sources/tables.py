@@ -104,7 +104,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
             if isinstance(f.dataType, T.StringType):
                 cols.append(F.when(c.isin(tokens[1:]), F.lit(None)).otherwise(c).alias(f.name))
             else:
-                cols.append(F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})").alias(f.name))
+                value = c.try_cast(f.dataType)
+                if isinstance(f.dataType, T.DoubleType):
+                    value = F.nanvl(value, F.lit(None).cast("double"))
+                cols.append(value.alias(f.name))
         return raw.select(cols)
     raise ValueError(f"unknown format {fmt!r}")
 
