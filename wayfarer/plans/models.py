@@ -1,8 +1,9 @@
 """Model and recommendation jobs over a folder of raw tables.
 
-Fitted state (catalog, interactions, matrix, factors) is kept per session and input
-folder, so the jobs of one session share one fit, the way a serving process keeps a
-loaded model; every fit is checkpointed to the shared checkpoint folder."""
+Fitted state (catalog, interactions, matrix, factors) is kept per session and state of the
+input files, so the list jobs of one session share one fit, the way a serving process keeps
+a loaded model, and see new tables at once. Jobs that report a fit do it themselves. Every
+fit is checkpointed to the shared checkpoint folder."""
 
 from __future__ import annotations
 
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 from wayfarer.operators import catalog as cat_ops
 from wayfarer.operators import collaborative, content, hybrid, interactions, preferences
 from wayfarer.operators.factors import SvdResult
-from wayfarer.sources.tables import Tables
+from wayfarer.session import scratch_path
+from wayfarer.sources.tables import Tables, stamp
 
 _FITS: dict = {}
 
 
 def _key(spark: SparkSession, data_dir: str, name: str):
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), name)
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), stamp(spark, data_dir), name)
 
 
 def _memo(spark: SparkSession, data_dir: str, name: str, build):
@@ -133,12 +135,12 @@ def user_item_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svd_singular_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The k leading singular values of the matrix (exact solver)."""
-    return collaborative.singular_values(spark, svd_of(spark, data_dir, True))
+    return collaborative.singular_values(spark, collaborative.factorize(matrix_of(spark, data_dir), exact=True))
 
 
 def svd_randomized_singular_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The k leading singular values by a few randomized subspace passes (about 1% error)."""
-    return collaborative.singular_values(spark, svd_of(spark, data_dir, False))
+    return collaborative.singular_values(spark, collaborative.factorize(matrix_of(spark, data_dir), exact=False))
 
 
 def svd_factor_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,12 +224,9 @@ def regressor_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosted_regressor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of the boosted-tree regressor for every training row, from the model the
-    training job fitted and stored (reloaded from storage, not refitted)."""
+    """Fits the boosted-tree regressor, stores it, and returns the reloaded model's prediction for every training row."""
     from wayfarer.operators import boosting
-    from wayfarer.plans import pipeline
-    from wayfarer.sources import store
-    _, model_dir = pipeline.bundle(spark, data_dir)
-    training = store.read_stored(spark, model_dir, "regressor_training_set")
-    reloaded = boosting.load(model_dir, "regressor")
-    return boosting.predict(reloaded, training).select("UserID", "DestinationID", "label", "prediction")
+    training = regressor_training_set(spark, data_dir).checkpoint(eager=True)
+    folder = scratch_path(spark, "regressor")
+    boosting.save(boosting.fit(training), folder)
+    return boosting.predict(boosting.load(folder), training).select("UserID", "DestinationID", "label", "prediction")

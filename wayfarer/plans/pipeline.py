@@ -19,7 +19,7 @@ from wayfarer.operators import profiles as prof_ops
 from wayfarer.operators.factors import SvdResult
 from wayfarer.session import scratch_path
 from wayfarer.sources import store
-from wayfarer.sources.tables import Tables
+from wayfarer.sources.tables import Tables, stamp
 
 METADATA_SCHEMA = T.StructType([
     T.StructField("destinations_count", T.LongType()),
@@ -148,7 +148,7 @@ def load_factors(spark: SparkSession, model_dir: str) -> SvdResult:
 
 def stored_factors(spark: SparkSession, data_dir: str) -> SvdResult | None:
     """The exact factors of this session's bundle for data_dir, if it has been trained."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    key = _bundle_key(spark, data_dir)
     if key not in _BUNDLES:
         return None
     return load_factors(spark, _BUNDLES[key][1])
@@ -171,18 +171,25 @@ def serve(spark: SparkSession, model_dir: str, requests: DataFrame, out_path: st
 _BUNDLES: dict = {}
 
 
-def bundle(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """Processed and model folders for data_dir, built once per session."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    if key not in _BUNDLES:
-        processed = scratch_path(spark, "processed")
-        models = scratch_path(spark, "models")
-        preprocess(spark, data_dir, processed).collect()
-        train(spark, processed, models)
-        _BUNDLES[key] = (processed, models)
+def _bundle_key(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
+    return spark.sparkContext.applicationId, data_dir.rstrip("/"), stamp(spark, data_dir)
+
+
+def new_bundle(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Preprocess and train anew; returns the processed and model folders, which later jobs of the session restore."""
+    key = _bundle_key(spark, data_dir)
+    processed, models = scratch_path(spark, "processed"), scratch_path(spark, "models")
+    preprocess(spark, data_dir, processed).collect()
+    train(spark, processed, models)
+    _BUNDLES[key] = (processed, models)
     return _BUNDLES[key]
 
 
+def bundle(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Processed and model folders for the tables as they are now, trained only if the session has none yet."""
+    return _BUNDLES.get(_bundle_key(spark, data_dir)) or new_bundle(spark, data_dir)
+
+
 def preprocess_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preprocess the raw tables into a fresh folder and return the run summary."""
     return preprocess(spark, data_dir, scratch_path(spark, "processed"))
@@ -198,7 +205,7 @@ def dataset_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preprocess, then train from the processed tables only; component row counts.
     The stored bundle is the one later serving jobs of this session restore."""
-    _, models = bundle(spark, data_dir)
+    _, models = new_bundle(spark, data_dir)
     return component_counts(spark, models)
 
 

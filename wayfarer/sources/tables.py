@@ -82,6 +82,13 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def stamp(spark: SparkSession, base_dir: str) -> str:
+    """Changes whenever a file of the raw tables is added, removed or written anew (no file is opened)."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load([table_path(base_dir, name) for name in SCHEMAS]).select("path", "length", "modificationTime"))
+    return str(tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()))
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns by name and cast each to its declared type."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
