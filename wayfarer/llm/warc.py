@@ -132,7 +132,7 @@ def write_archives(pages: DataFrame, folder: str, range_bytes: int = RANGE_BYTES
     none = lambda kind: F.lit(None).cast(kind)
     together = (rows.select(shard.alias("shard"), "page_id", "digest", none("long").alias("keeper"), "url", "html")
                 .union(marks.select(shard, "page_id", "digest", "keeper", none("string"), none("binary"))))
-    written = (together.repartition(shards[-1] + 1, "shard").sortWithinPartitions("shard", "page_id", "digest", F.col("keeper").asc_nulls_last(), "url")
+    written = (together.repartitionById(shards[-1] + 1, F.col("shard")).sortWithinPartitions("shard", "page_id", "digest", F.col("keeper").asc_nulls_last(), "url")
                .mapInArrow(_writer(folder, file_bytes, date), "file string, records long, bytes long"))
     written.write.parquet(f"{folder}/{MANIFEST}")
     return spark.read.parquet(f"{folder}/{MANIFEST}")
