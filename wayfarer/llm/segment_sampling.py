@@ -2,19 +2,20 @@
 
 All ways to cut a text into vocabulary pieces form a lattice. Sampling k of them without replacement is
 the same as adding Gumbel noise to every way's log-probability and taking the k largest. The noise need
-not be drawn for every way: the largest noisy value below a partial cut has a known distribution, so a
-best-first search draws it for prefixes and follows the highest one.
+not be drawn for every way: the largest noisy value of all ways that start alike has a known distribution,
+so a best-first (A*) search draws it for such sets and opens the set with the highest one.
 """
 
 from __future__ import annotations
 
-import heapq
-import math
-import random
 import re
+from bisect import bisect
 from functools import lru_cache
-from math import exp, log, log1p
+from heapq import heappop, heappush
+from itertools import accumulate
+from math import exp, expm1, inf, log
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,29 @@ from sentencepiece import SentencePieceProcessor
 
 CHUNK = re.compile("▁*[^▁]+|▁+")  # pieces don't reach over the start of a word
 FIRST_BYTE = 3  # id of the piece for byte 0
+ENDING = 8  # longest word ending whose places are kept in memory
+ENDINGS = 100_000  # how many of them
+
+
+class Place:
+    """A place in a text: the pieces that may follow, each with its size, ids and log-weight together with
+    all that may come after it, and the log of their sum."""
+
+    __slots__ = ("ways", "total", "pieces", "sums")
+
+    def __init__(self, ways: list[tuple[int, tuple[int, ...], float]]):
+        self.ways, self.sums = ways, None
+        top = max([way[2] for way in ways])
+        self.total = top + log(sum([exp(way[2] - top) for way in ways])) if len(ways) > 1 else top
+
+    def open(self) -> None:
+        """Work out, when a cut first comes by, the pieces as size, ids, log-probability and the probability
+        of all others together, and running sums of their probabilities to draw one by."""
+        shares = [exp(way[2] - self.total) for way in self.ways]
+        # A difference is exact enough but for a piece that takes nearly everything.
+        self.pieces = [(size, ids, weight - self.total, 1 - share if share < 0.5 else sum(shares[:i]) + sum(shares[i + 1:]))
+                       for i, ((size, ids, weight), share) in enumerate(zip(self.ways, shares))]
+        self.sums = [*accumulate(shares[:-1]), inf]
 
 
 class Lattice:
@@ -37,23 +61,30 @@ class Lattice:
             piece, rank = self.model.id_to_piece(i), 2 - self.model.get_score(i)
             # Merges that the model never makes have a rank beyond all others; a single character is no merge.
             if (rank < 1e8 or len(piece) == 1) and not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i)):
-                self.weight[piece] = i, -sharpness * math.log(min(rank, self.model.get_piece_size()))
+                self.weight[piece] = i, -sharpness * log(min(rank, self.model.get_piece_size()))
         self.longest = max(map(len, self.weight))
-        self.steps = lru_cache(100_000)(self._steps)
-
-    def _steps(self, chunk: str) -> list[list[tuple[int, tuple[int, ...], float]]]:
-        """For each place of the chunk, the pieces from there: end, ids, and log-probability given the place."""
-        size = len(chunk)
-        steps: list[list] = [[] for _ in range(size)]
-        below = [0.0] * (size + 1)  # log of the summed weights of all ways from a place to the end
+        self.endings: dict[str, Place] = {}
+        self.steps = lru_cache(30_000)(self._steps)
+
+    def _steps(self, chunk: str) -> list[Place]:
+        """The places of a chunk. A place depends only on the text after it, so short word endings are kept."""
+        size, longest, weight, kept = len(chunk), self.longest, self.weight.get, self.endings
+        if len(kept) > ENDINGS:
+            kept.clear()
+        steps: list = [None] * size
+        below = [0.0] * (size + 1)
         for at in range(size - 1, -1, -1):
-            ways = [(end, (found[0],), found[1] + below[end]) for end in range(at + 1, min(size, at + self.longest) + 1)
-                    if (found := self.weight.get(chunk[at:end]))]
-            if chunk[at] not in self.weight:
-                ways.append((at + 1, tuple(FIRST_BYTE + byte for byte in chunk[at].encode()), -20.0 + below[at + 1]))
-            top = max(way[2] for way in ways)
-            below[at] = top + math.log(sum(math.exp(way[2] - top) for way in ways))
-            steps[at] = [(end, ids, total - below[at]) for end, ids, total in ways]
+            ahead = chunk[at : at + longest]
+            short = size - at <= ENDING
+            if not (short and (place := kept.get(ahead))):
+                ways = [(end, (one[0],), one[1] + below[at + end]) for end in range(1, len(ahead) + 1) if (one := weight(ahead[:end]))]
+                if ahead[0] not in self.weight:
+                    ways.append((1, tuple(FIRST_BYTE + byte for byte in ahead[0].encode()), -20.0 + below[at + 1]))
+                place = Place(ways)
+                if short:
+                    kept[ahead] = place
+            steps[at] = place
+            below[at] = place.total
         return steps
 
     def sample(self, text: str, k: int, seed: int) -> list[tuple[list[int], float, float]]:
@@ -61,47 +92,53 @@ class Lattice:
 
         Inclusion is the probability that a cut is among those returned, given the first value left out.
         A text with k ways or fewer gives each of them, with inclusion 1."""
-        draw = random.Random(seed).random
-        chunks = [self.steps(chunk) for chunk in CHUNK.findall(self.model.normalize(text))]
-        # Highest noisy value first: value, tie-break, log-probability, chunk, place, pieces so far.
-        heap = [(log(-log(draw() or 0.5)), 0, 0.0, 0, 0, None)]
+        noise = np.random.Generator(np.random.PCG64(seed & (1 << 64) - 1))
+        places = []  # of the whole text, one chunk after the other
+        for chunk in CHUNK.findall(self.model.normalize(text)):
+            places += self.steps(chunk)
+        # A set of cuts: its highest noisy value, a tie-break, the pieces that its cuts share, the place
+        # after them, and the pieces that may follow there (None: all).
+        heap = [(log(noise.standard_exponential()), 0, [], 0, None)]
         done, count = [], 1
-        while heap and len(done) <= k:
-            value, _, log_p, chunk, at, pieces = heapq.heappop(heap)
-            value = -value
-            # The best way on has the value of the prefix itself, so it is still the highest: follow it.
-            while chunk < len(chunks):
-                steps = chunks[chunk]
-                ways = steps[at]
-                best = 0
-                if len(ways) > 1:
-                    noisy = [p - log(-log(draw() or 0.5)) for _, _, p in ways]
-                    highest = max(noisy)
-                    best = noisy.index(highest)
-                    for i, one in enumerate(noisy):
-                        if i != best:
-                            # Moved so that the highest of them keeps the value of the prefix they continue.
-                            end, ids, p = ways[i]
-                            gap = value - log_p - one + log1p(-exp(one - highest))
-                            moved = value - max(0.0, gap) - log1p(exp(-abs(gap)))
-                            after = (chunk, end) if end < len(steps) else (chunk + 1, 0)
-                            heapq.heappush(heap, (-moved, count, log_p + p, *after, (ids, pieces)))
-                            count += 1
-                end, ids, p = ways[best]
-                log_p += p
-                pieces = ids, pieces
-                chunk, at = (chunk, end) if end < len(steps) else (chunk + 1, 0)
-            done.append((value, log_p, pieces))
-        limit = done[k][0] if len(done) > k else -math.inf
-        return [(self._ids(pieces), log_p, -math.expm1(-math.exp(min(log_p - limit, 700.0)))) for _, log_p, pieces in done[:k]]
-
-    @staticmethod
-    def _ids(pieces: tuple | None) -> list[int]:
-        parts = []
-        while pieces:
-            parts.append(pieces[0])
-            pieces = pieces[1]
-        return [i for part in reversed(parts) for i in part]
+        while heap and len(done) < k:
+            value, _, shared, at, allowed = heappop(heap)
+            # One cut of the set has this value. Draw it by its probability.
+            pieces, draws = list(shared), noise.random(len(places) - at + 1).tolist()
+            others = []  # pieces that remain at the place where the set parted from earlier cuts
+            starts = [at]
+            if allowed:
+                shares = list(accumulate(exp(way[2]) for way in allowed))
+                i = min(bisect(shares, draws.pop() * shares[-1]), len(allowed) - 1)
+                others = allowed[:i] + allowed[i + 1:]
+                pieces.append(allowed[i])
+                at += allowed[i][0]
+                starts.append(at)
+            while at < len(places):
+                place = places[at]
+                if place.sums is None:
+                    place.open()
+                way = place.pieces[bisect(place.sums, draws.pop())]
+                pieces.append(way)
+                at += way[0]
+                starts.append(at)
+            log_p = np.cumsum([0.0, *(way[2] for way in pieces)])
+            done.append((pieces, float(log_p[-1])))
+            # The set's other cuts part from this one at some place. Those that part at one place are a set
+            # again, whose highest value is a Gumbel value for their summed probability, below this one's.
+            first = len(shared)
+            rest = np.array([way[3] for way in pieces[first:]])
+            if allowed:
+                rest[0] = sum(exp(way[2]) for way in others)
+            with np.errstate(divide="ignore"):
+                mass = log_p[first:-1] + np.log(rest)
+            highest = np.minimum(mass - np.log(np.exp(mass + value) + noise.standard_exponential(len(mass))), -value)
+            for i in np.argsort(-highest, kind="stable")[: k + 1 - len(done)].tolist():
+                if highest[i] > -inf:
+                    left = others if allowed and i == 0 else [way for way in places[starts[i]].pieces if way is not pieces[first + i]]
+                    heappush(heap, (-float(highest[i]), count, pieces[: first + i], starts[i], left))
+                    count += 1
+        limit = -heap[0][0] if heap else -inf
+        return [([i for way in pieces for i in way[1]], log_p, -expm1(-exp(min(log_p - limit, 700.0)))) for pieces, log_p in done]
 
 
 @lru_cache(2)
