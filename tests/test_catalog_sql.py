@@ -32,6 +32,8 @@ CASES = [
     ("raw_validation_report", sql.RAW_VALIDATION_REPORT_SQL),
     ("user_type_counts", sql.USER_TYPE_COUNTS_SQL),
     ("destination_seasonality", sql.DESTINATION_SEASONALITY_SQL),
+    ("monthly_travel_guide", sql.MONTHLY_TRAVEL_GUIDE_SQL),
+    ("visit_date_formats", sql.VISIT_DATE_FORMATS_SQL),
 ]
 
 

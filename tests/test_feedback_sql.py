@@ -16,6 +16,9 @@ CASES = [
     ("feedback_by_destination_type", sql.FEEDBACK_BY_DESTINATION_TYPE_SQL),
     ("destination_performance_report", sql.DESTINATION_PERFORMANCE_REPORT_SQL),
     ("feedback_history", sql.FEEDBACK_HISTORY_SQL),
+    ("feedback_history_export", sql.FEEDBACK_HISTORY_EXPORT_SQL),
+    ("feedback_adjusted_popularity", sql.FEEDBACK_ADJUSTED_POPULARITY_SQL),
+    ("feedback_visit_conversion", sql.FEEDBACK_VISIT_CONVERSION_SQL),
 ]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,6 +63,20 @@ def parse_visit_date(raw: Column) -> Column:
     return F.when(s.rlike(_DATE_SHAPE), s.try_cast("timestamp_ntz"))
 
 
+def parse_by_formats(raw: Column, formats: list[str]) -> Column:
+    """The first format that a date text matches in full, and its date, as a struct; null if there is none.
+
+    Formats are date patterns of digits, such as dd/MM/yyyy. Surrounding white space is ignored. Every
+    letter stands for one digit, and the text must name a real date and time."""
+    text = strip_space(raw)
+    found = []
+    for pattern in formats:
+        shape = "".join("[0-9]" if c.isalpha() else re.escape(c) for c in pattern)
+        date = F.when(text.rlike(f"^{shape}\\z"), F.try_to_timestamp(text, F.lit(pattern))).cast("date")
+        found.append(F.when(date.isNotNull(), F.struct(F.lit(pattern).alias("format"), date.alias("date"))))
+    return F.coalesce(*found)
+
+
 def season_of_month(month: Column) -> Column:
     """Months 12, 1, 2 Winter; 3-5 Spring; 6-8 Summer; anything else, NULL included, Fall."""
     return (F.when(month.isin(12, 1, 2), "Winter")

@@ -110,9 +110,9 @@ def popularity_quartiles(destinations: DataFrame, approx: bool = False, accuracy
 
 
 def destination_catalog(destinations: DataFrame, reviews: DataFrame, quartiles: DataFrame | None = None,
-                        popularity_scale: float = 100.0) -> DataFrame:
+                        popularity_scale: float = 100.0, season_map: dict[str, str] | None = None) -> DataFrame:
     """The processed catalog: one row per destination with season, tier, review statistics,
-    budget level and composite score."""
+    budget level and composite score. `season_map` replaces the usual season names."""
     if quartiles is None:
         quartiles = popularity_quartiles(destinations)
     # One row of cut points, attached as a scalar subquery.
@@ -124,7 +124,7 @@ def destination_catalog(destinations: DataFrame, reviews: DataFrame, quartiles:
                  F.coalesce(F.col("Type"), F.lit("General")).alias("Type"),
                  pop.alias("Popularity"), "BestTimeToVisit", F.col("_q.p25").alias("p25"),
                  F.col("_q.p50").alias("p50"), F.col("_q.p75").alias("p75")))
-    d = d.withColumn("Season", normalize_season(F.col("BestTimeToVisit")))
+    d = d.withColumn("Season", normalize_season(F.col("BestTimeToVisit"), season_map))
     d = d.withColumn("PopularityTier",
                      F.when(F.col("Popularity") <= F.col("p25"), TIER_LABELS[0])
                      .when(F.col("Popularity") <= F.col("p50"), TIER_LABELS[1])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.operators.ranking import global_position, rank_within_group
@@ -77,6 +77,54 @@ def feedback_history(events: DataFrame) -> DataFrame:
     return global_position(events.select(*EVENT_COLUMNS), [F.col("log_offset").asc()], "arrival_position")
 
 
+def events_between(events: DataFrame, start: Column | None = None, end: Column | None = None, user_id: int | None = None) -> DataFrame:
+    """Events from `start` on and before `end`, of one traveler or of all.
+
+    The timestamp decides, not the arrival, so adjoining ranges give each event exactly once."""
+    for wanted in (None if start is None else F.col("timestamp") >= start, None if end is None else F.col("timestamp") < end,
+                   None if user_id is None else F.col("user_id") == user_id):
+        if wanted is not None:
+            events = events.where(wanted)
+    return events.select(*EVENT_COLUMNS)
+
+
+def adjusted_popularity(events: DataFrame, catalog: DataFrame, as_of: Column | None = None, days: int = 90, weight: float = 0.3) -> DataFrame:
+    """Each destination's composite score, moved by how far its recent share of interest lies from that of all.
+
+    Recent events are those of the last `days` days up to `as_of`, by default the latest event."""
+    until = events.agg(F.max("timestamp")).scalar() if as_of is None else as_of
+    recent = events.where((F.col("timestamp") > until - F.make_dt_interval(F.lit(days))) & (F.col("timestamp") <= until))
+    counts = feedback_per_destination(recent).select(F.col("destination_id").alias("DestinationID"), "interested", "total")
+    # One row a destination, used twice: for itself and for the share of all.
+    scored = catalog.select("DestinationID", "CompositeScore").join(counts, "DestinationID", "left").checkpoint()
+    overall = scored.agg(F.try_divide(F.sum("interested"), F.sum("total"))).scalar()
+    rate = F.col("interested") / F.col("total")
+    return scored.select("DestinationID", "CompositeScore", F.coalesce("total", F.lit(0).cast("bigint")).alias("recent_events"),
+                         rate.alias("interest_rate"),
+                         (F.col("CompositeScore") + F.coalesce(F.lit(weight) * (rate - overall), F.lit(0.0))).alias("AdjustedScore"))
+
+
+def visit_conversion(events: DataFrame, visits: DataFrame, days: int = 180) -> DataFrame:
+    """Per destination and reaction: the share of events that a visit of the same traveler follows within `days` days.
+
+    `visits` has parsed dates. Events of a traveler on one day count together, and a pair's visits are its
+    different days, so neither busy travelers nor busy destinations multiply rows."""
+    pair = [F.col("user_id"), F.col("destination_id")]
+    reactions = (events.where(F.col("user_id").isNotNull())
+                 .groupBy(*pair, "feedback", F.to_date("timestamp").alias("day")).agg(F.count(F.lit(1)).alias("n")))
+    visited = (visits.where("UserID is not null and DestinationID is not null and VisitDate is not null")
+               .groupBy(F.col("UserID").alias("user_id"), F.col("DestinationID").alias("destination_id"))
+               .agg(F.collect_set(F.to_date("VisitDate")).alias("dates")))
+    follows = lambda date: (date >= F.col("day")) & (date <= F.date_add("day", days))
+    wait = F.date_diff(F.array_min(F.filter("dates", follows)), F.col("day"))
+    waited = reactions.join(visited, ["user_id", "destination_id"], "left").withColumn("wait", wait)
+    converted = F.coalesce(F.sum(F.when(F.col("wait").isNotNull(), F.col("n"))), F.lit(0).cast("bigint"))
+    return (waited.groupBy("destination_id", "feedback")
+            .agg(F.sum("n").alias("events"), converted.alias("converted"), F.sum(F.col("wait") * F.col("n")).alias("waited"))
+            .select("destination_id", "feedback", "events", "converted", (F.col("converted") / F.col("events")).alias("conversion_rate"),
+                    F.try_divide("waited", "converted").alias("mean_days")))
+
+
 def append_feedback(events: DataFrame, path: str) -> None:
     """Append typed events to a JSON Lines log (timestamps keep their microseconds)."""
     (events.select(*EVENT_COLUMNS[1:]).write.mode("append")

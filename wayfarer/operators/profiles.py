@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.functions.columns import activity_level, parse_visit_date, season_of_month
+from wayfarer.functions.columns import activity_level, parse_by_formats, parse_visit_date, season_of_month
 from wayfarer.operators.catalog import distinct_visits
 
 ENRICHED_COLUMNS = ["HistoryID", "UserID", "DestinationID", "VisitDate", "ExperienceRating",
@@ -24,6 +24,22 @@ def dated_visits(visits: DataFrame) -> DataFrame:
             .withColumn("VisitSeason", season_of_month(F.col("VisitMonth"))))
 
 
+DATE_FORMATS = ["yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy"]
+
+
+def visit_date_formats(visits: DataFrame, formats: list[str] | None = None) -> DataFrame:
+    """How many distinct visits have a date in each format, and the earliest and latest of these dates.
+
+    Visits count for the first format that fits, else as 'unparsed', or as 'missing' where the date is null."""
+    formats = formats or DATE_FORMATS
+    found = distinct_visits(visits).select("VisitDate", parse_by_formats(F.col("VisitDate"), formats).alias("found"))
+    counted = (found.groupBy(F.coalesce("found.format", F.when(F.col("VisitDate").isNull(), "missing").otherwise("unparsed")).alias("format"))
+               .agg(F.count(F.lit(1)).alias("visits"), F.min("found.date").alias("first_date"), F.max("found.date").alias("last_date")))
+    names = visits.sparkSession.createDataFrame([(name,) for name in [*formats, "unparsed", "missing"]], "format string")
+    return names.join(counted, "format", "left").select("format", F.coalesce("visits", F.lit(0).cast("bigint")).alias("visits"),
+                                                        "first_date", "last_date")
+
+
 def destination_types(destinations: DataFrame) -> DataFrame:
     """DestinationID with its Type (NULL -> 'General') and State."""
     return destinations.select("DestinationID", F.coalesce("Type", F.lit("General")).alias("Type"), "State")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.operators import analytics, catalog, interactions, preferences, profiles
+from wayfarer.operators import analytics, catalog, interactions, preferences, profiles, travel_guide
 from wayfarer.operators.ranking import top_k
 from wayfarer.sources.tables import Tables
 
@@ -191,3 +191,13 @@ def destination_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("season_matches_peak",
                           F.when(F.col("peak_season").isNull(), F.lit(None).cast("boolean"))
                           .otherwise((F.col("Season") == "Year-round") | (F.col("Season") == F.col("peak_season"))))
+
+
+def monthly_travel_guide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best destinations for each month of the year."""
+    return travel_guide.monthly_guide(build_catalog(Tables(spark, data_dir)))
+
+
+def visit_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits counted by the format of their date, to see which formats an import must know."""
+    return profiles.visit_date_formats(Tables(spark, data_dir).visit_history)

@@ -252,3 +252,29 @@ p AS (SELECT *, CASE WHEN spring_visits + summer_visits + fall_visits + winter_v
                      WHEN fall_visits >= winter_visits THEN 'Fall' ELSE 'Winter' END AS peak_season FROM j)
 SELECT *, CASE WHEN peak_season IS NULL THEN NULL ELSE Season = 'Year-round' OR Season = peak_season END
           AS season_matches_peak FROM p"""
+
+MONTHLY_TRAVEL_GUIDE_SQL = rf"""WITH {_CATALOG},
+names AS (SELECT unnest(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec']) AS name, unnest(range(1, 13)) AS m),
+t AS (SELECT DestinationID, CompositeScore, coalesce(regexp_replace(BestTimeToVisit, '^{_WS}+|{_WS}+$', '', 'g'), '') AS s FROM catalog),
+r AS (SELECT t.*, a.m AS a, b.m AS b FROM t LEFT JOIN names a ON left(s, 3) = a.name AND length(s) = 7 AND s[4] IN ('-', '–')
+      LEFT JOIN names b ON right(s, 3) = b.name AND length(s) = 7 AND s[4] IN ('-', '–')),
+fit AS (SELECT names.m AS month, DestinationID, CompositeScore FROM r, names WHERE CASE
+          WHEN s = 'Spring' THEN m IN (3, 4, 5) WHEN s = 'Summer' THEN m IN (6, 7, 8) WHEN s IN ('Fall', 'Autumn') THEN m IN (9, 10, 11)
+          WHEN s = 'Winter' THEN m IN (12, 1, 2) WHEN a IS NULL OR b IS NULL THEN true
+          WHEN a <= b THEN m BETWEEN a AND b ELSE m >= a OR m <= b END)
+SELECT CAST(month AS INTEGER) AS month, CAST(rk AS INTEGER) AS rank, DestinationID, CompositeScore, suitable
+FROM (SELECT *, row_number() OVER (PARTITION BY month ORDER BY round(CompositeScore, 9) DESC, DestinationID) AS rk,
+             count(*) OVER (PARTITION BY month) AS suitable FROM fit) WHERE rk <= 10"""
+
+VISIT_DATE_FORMATS_SQL = rf"""WITH
+v AS (SELECT VisitDate, regexp_replace(VisitDate, '^{_WS}+|{_WS}+$', '', 'g') AS s FROM (SELECT DISTINCT * FROM visit_history)),
+p AS (SELECT VisitDate,
+        CASE WHEN regexp_full_match(s, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime(s, '%Y-%m-%d') AS DATE) END AS a,
+        CASE WHEN regexp_full_match(s, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+             THEN CAST(try_strptime(s, '%Y-%m-%d %H:%M:%S') AS DATE) END AS b,
+        CASE WHEN regexp_full_match(s, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN CAST(try_strptime(s, '%d/%m/%Y') AS DATE) END AS c FROM v)
+SELECT 'yyyy-MM-dd' AS format, count(a) AS visits, min(a) AS first_date, max(a) AS last_date FROM p
+UNION ALL SELECT 'yyyy-MM-dd HH:mm:ss', count(b), min(b), max(b) FROM p
+UNION ALL SELECT 'dd/MM/yyyy', count(c), min(c), max(c) FROM p
+UNION ALL SELECT 'unparsed', count(*) FILTER (WHERE VisitDate IS NOT NULL AND coalesce(a, b, c) IS NULL), NULL, NULL FROM p
+UNION ALL SELECT 'missing', count(*) FILTER (WHERE VisitDate IS NULL), NULL, NULL FROM p"""

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.functions import events as ev
-from wayfarer.operators import catalog, feedback
+from wayfarer.operators import catalog, feedback, profiles
+from wayfarer.session import scratch_path
+from wayfarer.sources import store
 from wayfarer.sources.tables import Tables
 
 
@@ -70,3 +72,24 @@ def destination_performance_report(spark: SparkSession, data_dir: str) -> DataFr
 def feedback_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid feedback events in arrival order with their position in the log."""
     return feedback.feedback_history(load_events(Tables(spark, data_dir)))
+
+
+def feedback_history_export(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Writes the events of the last days before the latest one as CSV with a header, and returns what the files hold."""
+    events = load_events(Tables(spark, data_dir))
+    start = events.agg(F.max("timestamp") - F.make_dt_interval(F.lit(days))).scalar()
+    chosen = feedback.events_between(events, start)
+    path = store.write_table(chosen, scratch_path(spark, "feedback-export"), "feedback_history", fmt="csv")
+    return spark.read.schema(chosen.schema).option("header", True).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
+
+
+def feedback_adjusted_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Composite scores of the catalog, moved by recent feedback."""
+    t = Tables(spark, data_dir)
+    return feedback.adjusted_popularity(load_events(t), catalog.destination_catalog(t.destinations, t.reviews))
+
+
+def feedback_visit_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a reaction to a destination is followed by a visit, to judge what feedback foretells."""
+    t = Tables(spark, data_dir)
+    return feedback.visit_conversion(load_events(t), profiles.dated_visits(t.visit_history))

@@ -1,6 +1,6 @@
 """Check SQL (DuckDB dialect) for the feedback jobs of `feedback.py` and the streams."""
 
-from wayfarer.plans.catalog_sql import _CATALOG
+from wayfarer.plans.catalog_sql import _CATALOG, _VISITS
 
 _EVENTS = r"""
 lg0 AS (SELECT log_offset, line, json_valid(line) AS ok FROM feedback_log),
@@ -82,3 +82,23 @@ FROM catalog c"""
 
 FEEDBACK_HISTORY_SQL = f"""WITH {_EVENTS}
 SELECT *, row_number() OVER (ORDER BY log_offset) AS arrival_position FROM events"""
+
+FEEDBACK_HISTORY_EXPORT_SQL = f"""WITH {_EVENTS}
+SELECT * FROM events WHERE timestamp >= (SELECT max(timestamp) FROM events) - INTERVAL 720 HOUR"""
+
+FEEDBACK_ADJUSTED_POPULARITY_SQL = f"""WITH {_EVENTS}, {_CATALOG},
+recent AS (SELECT destination_id AS id, CAST(feedback = 'interested' AS INTEGER) AS yes FROM events
+           WHERE timestamp > (SELECT max(timestamp) FROM events) - INTERVAL 2160 HOUR
+             AND destination_id IN (SELECT DestinationID FROM catalog))
+SELECT DestinationID, any_value(CompositeScore) AS CompositeScore, count(yes) AS recent_events, avg(yes) AS interest_rate,
+       any_value(CompositeScore) + coalesce(0.3 * (avg(yes) - (SELECT avg(yes) FROM recent)), 0) AS AdjustedScore
+FROM catalog LEFT JOIN recent ON id = DestinationID GROUP BY DestinationID"""
+
+FEEDBACK_VISIT_CONVERSION_SQL = f"""WITH {_EVENTS}, {_VISITS},
+first AS (SELECT e.log_offset, e.destination_id, e.feedback,
+                 min(CAST(v.VisitDate AS DATE) - CAST(e.timestamp AS DATE)) AS wait
+          FROM events e LEFT JOIN vd v ON v.UserID = e.user_id AND v.DestinationID = e.destination_id
+           AND CAST(v.VisitDate AS DATE) - CAST(e.timestamp AS DATE) BETWEEN 0 AND 180
+          WHERE e.user_id IS NOT NULL GROUP BY ALL)
+SELECT destination_id, feedback, count(*) AS events, count(wait) AS converted, count(wait) / count(*) AS conversion_rate,
+       avg(wait) AS mean_days FROM first GROUP BY ALL"""

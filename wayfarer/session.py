@@ -42,12 +42,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the configured checkpoint folder; only when none is set, make one for a local run."""
+    """Return the configured checkpoint folder; only when none is set, make one for a local run.
+
+    On a cluster, a folder of the driver's machine would not be seen by the executors, so there
+    a missing setting is an error."""
     existing = checkpoint_dir(spark)
     if existing:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(existing)
         return existing
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="wayfarer-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

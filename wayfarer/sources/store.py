@@ -61,12 +61,12 @@ def commit_version(spark: SparkSession, base: str, name: str, version: str) -> N
 
 def write_table(df: DataFrame, base: str, name: str, fmt: str = "parquet") -> str:
     """Write a new committed version of one component; CSV gets a header row and keeps
-    strings exactly as they are."""
+    strings exactly as they are and timestamps to the microsecond."""
     path, version = new_version_path(base, name)
     writer = df.write.mode("errorifexists")
     if fmt == "csv":
         (writer.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
-         .option("ignoreTrailingWhiteSpace", False).csv(path))
+         .option("ignoreTrailingWhiteSpace", False).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
     else:
         writer.parquet(path)
     commit_version(df.sparkSession, base, name, version)

@@ -94,14 +94,16 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table with its declared schema."""
+def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet", multi_line: bool = True) -> DataFrame:
+    """Read one raw table with its declared schema.
+
+    CSV texts may hold line breaks. Where a file has none, `multi_line=False` lets Spark split it over tasks."""
     schema = SCHEMAS[name]
     if fmt == "parquet":
         return conform(spark.read.parquet(table_path(base_dir, name)), schema)
     if fmt == "csv":
         # Headered CSV exports: the usual missing-value tokens and NaN become NULL.
-        raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+        raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .csv(f"{base_dir.rstrip('/')}/{name}.csv"))
         tokens = ["", "NA", "N/A", "null", "NULL", "NaN", "nan"]
