@@ -29,3 +29,20 @@ def test_branches_that_all_pages_share_go(spark):
 
 def test_copies_of_one_page_keep_their_text(spark):
     assert set(texts(spark, [(i, f"https://copy.example/{i}", PAGE, "") for i in range(30)]).values()) == {"Head & line\nOne bold word next\nTwo é <b>\nfirst\nsecond"}
+
+
+def test_copies_among_other_pages_keep_their_text(spark):
+    pages = [f"<body><div><p>Story {i} of the sea</p></div></body>" for i in range(30)] + ["<body><div><blockquote>The same words</blockquote></div></body>"] * 12
+    found = texts(spark, [(i, f"https://mixed.example/{i}", page, "") for i, page in enumerate(pages)])
+    assert [found[i] for i in range(42)] == [f"Story {i} of the sea" for i in range(30)] + ["The same words"] * 12
+
+
+def test_different_texts_stay_however_alike_they_are_built(spark):
+    def page(i):
+        more = i // 33 if i % 33 == 0 else 0
+        news = "".join(f"<h3>News {i} {k}</h3>" for k in range(more)) or "<p>No news</p>"
+        return f"<body><div class=x><p>Story {i}</p>{'<p>More</p>' * more}</div><div class=y>{news}</div>{f'<h2>Part of {i}</h2>' * (i % 40)}</body>"
+
+    found = texts(spark, [(i, f"https://large.example/{i}", page(i), "") for i in range(1000)])
+    assert all(found[i].startswith(f"Story {i}") for i in range(1000))
+    assert found[1] == "Story 1\nPart of 1" and "News 66 0\nNews 66 1" in found[66]

@@ -1,9 +1,9 @@
 """Main text of web pages by site style trees.
 
 All pages of a host are merged into one tree, whose nodes are element paths such as body/div.intro/p.
-A node's importance comes from two entropies over the host's pages: of how the node is built (the
-sequence of its children), and of its text. A branch that is built alike and says the same on every page
-is a template and is removed. Branches whose element or class names their purpose, such as menus,
+A node's importance comes from two entropies over the host's different pages: of how the node is built
+(the sequence of its children), and of its text. A branch that is built alike and says the same on every
+page is a template and is removed. Branches whose element or class names their purpose, such as menus,
 adverts or comments, have no importance from the start, whatever they say.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wayfarer.llm.common import materialize
 from wayfarer.session import ship_package
 
-MIN_PAGES = 8  # of a host that have a node before its entropies count
+MIN_PAGES = 8  # different pages of a host that have a node before its entropies count
 MIN_IMPORTANCE = 0.2
 DECAY = 0.9  # weight of a node's text for each different way in which it is built
 SALTS = 16  # parts into which the pages of one host are dealt
@@ -144,12 +144,13 @@ def _parse(pages: pa.Array) -> pa.Array:
 
 
 def node_importance(parsed: DataFrame) -> DataFrame:
-    """The style tree of each host: path, number of pages, importance from 0 to 1, and that of the tree's top.
+    """The style tree of each host: path, number of pages and of texts, importance from 0 to 1, and that of the tree's top.
 
+    Pages that are copies of each other count as one, or what only they have would look like a template.
     With m pages, c of them with one text, that text's entropy over the pages is log(c) / log(m); a
     node's text counts 1 less the mean of these. How it is built counts as the entropy of the ways in
     which it is. The more ways there are, the more this second part weighs."""
-    nodes = parsed.select("host", F.inline("nodes"))
+    nodes = parsed.select("host", "nodes").distinct().select("host", F.inline("nodes"))
     by_path = ["host", "path"]
     texts = (nodes.groupBy(*by_path, "content").agg(F.count("*").alias("c"))
              .groupBy(*by_path).agg(F.sum("c").alias("pages"), F.sum(F.log("c")).alias("repeated"), F.count("*").alias("texts")))
@@ -159,11 +160,24 @@ def node_importance(parsed: DataFrame) -> DataFrame:
     text = F.when(m > 0, 1 - F.col("repeated") / F.col("texts") / m).otherwise(1.0)
     build = F.when(m > 0, 1 - F.col("alike") / F.col("pages") / m).otherwise(1.0)
     weight = F.pow(F.lit(DECAY), F.col("styles"))
-    tree = materialize(texts.join(styles, by_path).select(*by_path, "pages", ((1 - weight) * build + weight * text).alias("importance")), "style-trees")
+    tree = materialize(texts.join(styles, by_path).select(*by_path, "pages", "texts", ((1 - weight) * build + weight * text).alias("importance")), "style-trees")
     top = tree.where("instr(substr(path, 2), '/') = 0").groupBy("host").agg(F.max("importance").alias("top"))
     return tree.join(top, "host")
 
 
+def template_nodes(tree: DataFrame) -> DataFrame:
+    """host and path of the nodes to remove from a result of `node_importance`.
+
+    A node whose text differs on most pages that have it is content, however alike it is built: the
+    entropy of how it is built shrinks as a host grows. Nodes above such a node stay with it."""
+    enough, differs = F.col("pages") >= MIN_PAGES, 2 * F.col("texts") >= F.col("pages")
+    parts = F.split("path", "/")
+    above = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
+    content = tree.where(enough & differs).select("host", F.explode(above).alias("path"))
+    low = tree.where(enough & (F.col("importance") < F.least(F.lit(MIN_IMPORTANCE), F.col("top") / 2)))
+    return low.join(content, ["host", "path"], "left_anti").select("host", "path")
+
+
 def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
 
@@ -173,14 +187,15 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Blocks are trimmed, their white space is single spaces, and they are joined by newlines. A page
     without main text, or whose html is null, has an empty text. Pages without a host form one site.
-    A node is removed if at least MIN_PAGES pages of its host have it and its importance is below
-    MIN_IMPORTANCE and half that of the whole page. So pages that are copies of each other keep their text."""
+    A node is removed if at least MIN_PAGES different pages of its host have it, its importance is below
+    MIN_IMPORTANCE and half that of the whole page, and neither it nor a node in it has a text that differs
+    on most pages. So pages that are copies of each other keep their text."""
     ship_package(pages.sparkSession)
     parse = F.arrow_udf(_parse, f"struct<blocks: {BLOCKS}, nodes: {NODES}>")
     parsed = materialize(
         pages.select("page_id", "url", host_of(F.col("url")).alias("host"), parse("html").alias("page"))
         .select("page_id", "url", "host", "page.*"), "parsed-pages")
-    low = (node_importance(parsed).where((F.col("pages") >= MIN_PAGES) & (F.col("importance") < F.least(F.lit(MIN_IMPORTANCE), F.col("top") / 2)))
+    low = (template_nodes(node_importance(parsed))
            .groupBy("host").agg(F.collect_set("path").alias("low")).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
     salted = parsed.select("page_id", "url", "host", "blocks", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int").alias("salt"))
     kept = F.filter("blocks", lambda block: ~F.exists(F.coalesce("low", F.array().cast("array<string>")),
