@@ -46,3 +46,18 @@ def test_different_texts_stay_however_alike_they_are_built(spark):
     found = texts(spark, [(i, f"https://large.example/{i}", page(i), "") for i in range(1000)])
     assert all(found[i].startswith(f"Story {i}") for i in range(1000))
     assert found[1] == "Story 1\nPart of 1" and "News 66 0\nNews 66 1" in found[66]
+
+
+def test_names_never_rule_out_the_article():
+    kept = lambda page: [text for _, text in main_text.blocks_of(page)]
+    for page in ("<body class='no-sidebar'>{}</body>", "<body class='comments-open'><article class='post has-comments'>{}</article></body>",
+                 "<html class=widget><body id=search class='social'>{}</body></html>", "<main class=search>{}</main>", "<article class=related>{}</article>",
+                 "<div class='content with-sidebar'>{}</div>", "<div class=widget><article>{}</article></div>", "<form id=page><main>{}</main></form>"):
+        assert kept(page.format("<p>The story</p><div class=comments>Nice!</div><div id=share_buttons>Share</div>")) == ["The story"], page
+
+
+def test_articles_in_comments_and_teasers_stay_out():
+    comments = "<section class=comments><article class=comment>A comment that is longer than the story</article></section>"
+    assert main_text.blocks_of(f"<article><p>The story</p>{comments}</article>{comments}") == [("/article/p", "The story")]
+    teaser = "<aside><article>More</article></aside>"
+    assert main_text.blocks_of(f"<body><p>The story</p>{teaser}</body>") == [("/body/p", "The story")]

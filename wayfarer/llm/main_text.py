@@ -4,13 +4,14 @@ All pages of a host are merged into one tree, whose nodes are element paths such
 A node's importance comes from two entropies over the host's different pages: of how the node is built
 (the sequence of its children), and of its text. A branch that is built alike and says the same on every
 page is a template and is removed. Branches whose element or class names their purpose, such as menus,
-adverts or comments, have no importance from the start, whatever they say.
+adverts or comments, have no importance from the start, whatever they say, unless they hold the article.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 import xxhash
@@ -39,36 +40,49 @@ SIBLINGS = [{"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}]
 ENDS_PARAGRAPH = set("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main "
                      "nav ol p pre section table ul".split())
 MAIN = {"article", "main"}
+NEVER_BY_NAME = {"html", "body", *MAIN}  # their names tell of the whole page, such as has-comments
 PURPOSE_TAGS = set("head nav footer aside form button dialog menu object audio video canvas".split())
+# Whole class names, ids and roles; an underscore counts as a hyphen.
 PURPOSE_NAMES = set("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation "
                     "menu breadcrumb breadcrumbs footer sidebar aside notice notices cookie cookies consent gdpr popup modal overlay alert "
                     "newsletter subscribe subscription signup login search share sharing social related recommended comment comments "
-                    "reply replies respond disqus discussion widget toolbar pagination pager complementary contentinfo dialog".split())
+                    "reply replies respond disqus discussion widget toolbar pagination pager complementary contentinfo dialog "
+                    "ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper banner-ad sidebar-ad top-ad google-ad adsbygoogle "
+                    "cookie-banner cookie-bar cookie-consent cookie-notice gdpr-banner consent-banner alert-banner promo-banner "
+                    "nav-bar nav-links nav-menu main-nav main-menu main-navigation site-nav site-navigation post-navigation menu-item "
+                    "site-footer page-footer footer-links footer-widgets left-sidebar right-sidebar sidebar-left sidebar-right "
+                    "widget-area sidebar-widget search-form search-box login-form newsletter-signup newsletter-form subscribe-form "
+                    "share-buttons share-links social-links social-media social-share social-icons related-posts related-articles "
+                    "related-links recommended-posts comments-area comments-section comments-list comment-list comment-body comment-form "
+                    "comment-respond disqus-thread".split())
 
 
 def _signature(tag: str, attributes: str) -> tuple[str, bool]:
     """The element's name in paths, and whether its purpose rules out main text."""
     names = [(key.lower(), a or b or c) for key, a, b, c in ATTRIBUTE.findall(attributes)] if attributes else []
-    words = {word for _, value in names for word in re.findall("[a-z]+", value.lower())}
+    whole = {name for _, value in names for name in value.lower().replace("_", "-").split()}
     label = ".".join(sorted({word for key, value in names if key == "class" for word in value.split()}))
-    return f"{tag}.{label}" if label else tag, tag in PURPOSE_TAGS or bool(words & PURPOSE_NAMES)
+    return f"{tag}.{label}" if label else tag, tag in PURPOSE_TAGS or (tag not in NEVER_BY_NAME and bool(whole & PURPOSE_NAMES))
 
 
 def blocks_of(page: str) -> list[tuple[str, str]]:
     """(path, text) of each block of a page in order, without branches whose purpose is not main text.
 
     If the page has an article or main element with text, only what such elements hold counts. Page
-    headers are left out, headers of articles stay."""
-    # Open elements: tag, path, whether text in it is left out, whether it is in an article.
-    stack = [("", "", False, False)]
-    found: list[tuple[str, str, bool]] = []
+    headers are left out, headers of articles stay. A main element counts wherever it is. Articles in
+    branches ruled out, which may be comments or teasers, count if the page has none elsewhere and they
+    are at least as long as any other block."""
+    # Open elements: tag, path, whether text in it is left out, whether it is in an article, and the
+    # number of that article if it is in a branch ruled out, or else 0.
+    stack = [("", "", False, False, 0)]
+    found: list[tuple[str, str, bool, int]] = []
     words: list[str] = []
 
     def close() -> None:
         text = SPACE.sub(" ", html.unescape("".join(words))).strip()
         words.clear()
         if text and not stack[-1][2]:
-            found.append((stack[-1][1], text, stack[-1][3]))
+            found.append((stack[-1][1], text, *stack[-1][3:]))
 
     def leave(tags: set[str], within: set[str] = frozenset()) -> None:
         for i in range(len(stack) - 1, 0, -1):
@@ -101,13 +115,23 @@ def blocks_of(page: str) -> list[tuple[str, str]]:
         if tag in VOID:
             continue
         name, ruled_out = _signature(tag, token[4])
-        _, path, out, inside = stack[-1]
+        _, path, out, inside, held = stack[-1]
         ruled_out = ruled_out or (tag == "header" and not inside)
-        stack.append((tag, f"{path}/{name}", out or ruled_out, inside or tag in MAIN))
+        if tag == "main":
+            out, held = False, 0
+        elif tag == "article" and out:
+            out, held = False, at
+        stack.append((tag, f"{path}/{name}", out or ruled_out, inside or tag in MAIN, held))
     words.append(page[at:])
     close()
-    inside = [(path, text) for path, text, in_main in found if in_main]
-    return inside or [(path, text) for path, text, _ in found]
+    inside = [(path, text) for path, text, in_main, held in found if in_main and not held]
+    if inside:
+        return inside
+    longest = max((len(text) for _, text, _, held in found if not held), default=0)
+    lengths = Counter()
+    for _, text, _, held in found:
+        lengths[held] += len(text)
+    return [(path, text) for path, text, _, held in found if not held or lengths[held] >= longest]
 
 
 def _branches(path: str) -> list[str]:
