@@ -1,38 +1,45 @@
 """Quality rules: basic text measures, and how far a text's make-up lies from that of its language.
 
 Two histograms describe a text: the shares of character classes, and the shares of common words.
-The same histograms averaged over all documents of a language are its reference. A text whose
-Jensen-Shannon distance to every reference is large is no running text: tables, shouting, symbol
-noise or one phrase over and over.
+The same histograms averaged over all documents of a language are its reference; which words are common
+in a language is counted in its documents too. A text whose Jensen-Shannon distance to every reference is
+large is no running text: tables, shouting, symbol noise or one phrase over and over.
 """
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.llm.common import by_portions, dense, portions, split_words
 from wayfarer.session import ship_package
 
-# Frequent function words by language; a text needs no language label to be compared with them.
-COMMON_WORDS = {
-    "en": "the of and to a in is that it was for on are as with by this be from at or an not have",
-    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an",
-    "fr": "de la le et les des en un du une que est pour qui dans au par sur pas plus ne se avec",
-    "es": "de la que el en y a los del se las por un para con no una su al lo como más o",
-}
+N_COMMON = 40  # common words of a language
+MIN_DOCUMENTS = 30  # of a language before it has a reference
 CLASSES = ("lower", "upper", "digit", "stop", "symbol", "other")
 STOPS = ".,;:!?'\"()-"
 SYMBOLS = r"[#*$%&|<>]"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
+@dataclass
+class Reference:
+    """Mean shares of the CLASSES and of the common words (the last one: all other words) of a language."""
+
+    classes: np.ndarray
+    common: list[str]
+    words: np.ndarray
+
+
 @dataclass
 class Limits:
     """A text fails with fewer words than min_words, or with a larger percentage of its words in
@@ -47,25 +54,40 @@ class Limits:
     word_distance: tuple[float, float] = (0.28, 0.9)
 
 
-def _vocabulary() -> pa.Array:
-    return pa.array(sorted({word for words in COMMON_WORDS.values() for word in words.split()}), pa.large_string())
+def _bare(words) -> pa.Array:
+    """The different words without case and the punctuation round them."""
+    return pc.utf8_trim(pc.utf8_lower(words.vocabulary), characters=".,;:")
 
 
-def _histograms(words) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of character-class shares and of common-word shares (the last column: all other words)."""
+@lru_cache(1)
+def _class_of() -> np.ndarray:
+    """The place in CLASSES of each code point's class."""
+    places = {"Ll": 0, "Lu": 1, "Nd": 2, "Sm": 4, "Sc": 4, "Sk": 4, "So": 4}
+    table = np.array([places.get(unicodedata.category(chr(point)), 5) for point in range(sys.maxunicode + 1)], np.int64)
+    table[[ord(sign) for sign in STOPS]] = 3
+    table[[ord(sign) for sign in "#*%&@/\\"]] = 4
+    return table
+
+
+def _class_shares(words) -> np.ndarray:
+    """The shares of character classes in each text."""
+    # Counted for each different word, then summed over the text's words.
     lengths = pc.utf8_length(words.vocabulary).to_numpy(zero_copy_only=False).astype(np.int64)
-    # One column per class for each different word, then summed over the text's words.
-    patterns = {"lower": r"\p{Ll}", "upper": r"\p{Lu}", "digit": r"\p{Nd}", "stop": "[" + STOPS.replace("-", r"\-") + "]",
-                "symbol": r"[\p{S}#*%&@/\\]"}
-    per_word = [pc.count_substring_regex(words.vocabulary, pattern).to_numpy(zero_copy_only=False) for pattern in patterns.values()]
-    per_word.append(lengths - sum(per_word))
-    classes = np.column_stack([words.per_row(np.asarray(one, float)) for one in per_word])
-    common = _vocabulary()
-    bare = pc.utf8_trim(pc.utf8_lower(words.vocabulary), characters=".,;:")
-    spot = pc.fill_null(pc.index_in(bare, common), len(common)).to_numpy(zero_copy_only=False).astype(np.int64)
-    width = len(common) + 1
-    counts = np.bincount(words.rows * width + spot[words.codes], minlength=words.n_rows * width).reshape(-1, width)
-    return classes / np.maximum(classes.sum(1, keepdims=True), 1), counts / np.maximum(counts.sum(1, keepdims=True), 1)
+    points = np.frombuffer("".join(words.vocabulary.to_numpy(zero_copy_only=False)).encode("utf-32-le"), np.uint32)
+    width = len(CLASSES)
+    per_word = np.bincount(np.repeat(np.arange(len(lengths)) * width, lengths) + _class_of()[points], minlength=len(lengths) * width).reshape(-1, width)
+    classes = np.column_stack([words.per_row(one.astype(float)) for one in per_word.T])
+    return classes / np.maximum(classes.sum(1, keepdims=True), 1)
+
+
+def _word_shares(words, bare: pa.Array, common: list[str], chosen: np.ndarray) -> np.ndarray:
+    """The shares of the common words, and last of all others, in each text that the mask `chosen` marks."""
+    spot = pc.fill_null(pc.index_in(bare, pa.array(common, bare.type)), len(common)).to_numpy(zero_copy_only=False).astype(np.int64)
+    width, n = len(common) + 1, int(chosen.sum())
+    take = chosen[words.rows]
+    row = (np.cumsum(chosen) - 1)[words.rows[take]]
+    counts = np.bincount(row * width + spot[words.codes[take]], minlength=n * width).reshape(-1, width)
+    return counts / np.maximum(counts.sum(1, keepdims=True), 1)
 
 
 def _repeated(rows: np.ndarray, *keys: np.ndarray) -> np.ndarray:
@@ -105,30 +127,79 @@ def _measures(texts: pa.Array, words) -> np.ndarray:
     return out
 
 
-def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Mean histograms of all documents of each language of COMMON_WORDS (columns text and lang).
+def _languages(batch: pa.RecordBatch, name: str) -> tuple[list[str], np.ndarray]:
+    """The different languages of a batch, and the number of each row's language, -1 for none."""
+    encoded = batch[name].dictionary_encode()
+    return encoded.dictionary.to_pylist(), pc.fill_null(encoded.indices, -1).to_numpy(zero_copy_only=False).astype(np.int64)
 
-    Every document with a word counts once, whatever its length. The result has one pair of short
-    rows per language. A language without documents has no reference."""
+
+def common_words(docs: DataFrame) -> dict[str, list[str]]:
+    """The N_COMMON words that stand in the most documents, for each lang with MIN_DOCUMENTS that have words."""
     ship_package(docs.sparkSession)
-    languages, width = sorted(COMMON_WORDS), len(CLASSES) + len(_vocabulary()) + 1
 
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(languages), width + 1))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (portion for whole in batches for portion in portions(whole)):
             words = split_words(batch["text"])
-            if len(words.codes):
-                rows = np.column_stack([*_histograms(words), np.ones(words.n_rows)])
-                rows[np.bincount(words.rows, minlength=words.n_rows) == 0] = 0
-                lang = pc.fill_null(pc.index_in(batch["lang"], pa.array(languages)), -1).to_numpy(zero_copy_only=False)
-                for k in range(len(languages)):
-                    sums[k] += rows[lang == k].sum(0)
-        yield pa.RecordBatch.from_arrays([pa.array(languages), pa.array(list(sums))], names=["lang", "sums"])
+            names, lang = _languages(batch, "lang")
+            bare = _bare(words).dictionary_encode()
+            code = bare.indices.to_numpy(zero_copy_only=False).astype(np.int64)[words.codes]
+            known = lang[words.rows] >= 0
+            code, row = code[known], words.rows[known]
+            if not len(code):
+                continue
+            first = np.unique(dense(code, row), return_index=True)[1]
+            pairs, n = np.unique(lang[row[first]] * len(bare.dictionary) + code[first], return_counts=True)
+            of_lang, of_word = np.divmod(pairs, len(bare.dictionary))
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()).take(pa.array(of_lang)), bare.dictionary.take(pa.array(of_word)).cast(pa.string()),
+                                              pa.array(n)], names=["lang", "word", "n"])
+            every, n = np.unique(lang[np.unique(row)], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()).take(pa.array(every)), pa.nulls(len(every), pa.string()), pa.array(n)],
+                                             names=["lang", "word", "n"])
+
+    counts = (docs.select("text", F.col("lang").cast("string")).mapInArrow(count, "lang string, word string, n long")
+              .groupBy("lang", "word").agg(F.sum("n").alias("n")).where("word is null or word <> ''"))
+    # A null word counts all documents of the language, so it comes first.
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), F.asc_nulls_first("word"))
+    top = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= N_COMMON + 1).collect()
+    enough = {row.lang for row in top if row.word is None and row.n >= MIN_DOCUMENTS}
+    return {lang: sorted(row.word for row in top if row.lang == lang and row.word is not None) for lang in enough}
+
+
+def language_references(docs: DataFrame) -> dict[str, Reference]:
+    """The reference of every value of lang, from all its documents (columns text and lang).
+
+    Every document with a word counts once, whatever its length. The result has a few short rows per
+    language. A language with fewer than MIN_DOCUMENTS documents has no reference."""
+    common = common_words(docs)
+    width = len(CLASSES) + N_COMMON + 1
 
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {lang: np.zeros(width + 1) for lang in common}
+        for batch in (portion for whole in batches for portion in portions(whole)):
+            words = split_words(batch["text"])
+            if not len(words.codes):
+                continue
+            names, lang = _languages(batch, "lang")
+            classes, bare = _class_shares(words), _bare(words)
+            filled = np.bincount(words.rows, minlength=words.n_rows) > 0
+            for k, name in enumerate(names):
+                if name in common:
+                    chosen = filled & (lang == k)
+                    shares = _word_shares(words, bare, common[name], chosen).sum(0)
+                    sums[name][: len(CLASSES)] += classes[chosen].sum(0)
+                    sums[name][len(CLASSES) : len(CLASSES) + len(shares)] += shares
+                    sums[name][-1] += chosen.sum()
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), pa.array(list(sums.values()), pa.list_(pa.float64()))], names=["lang", "sums"])
+
+    if not common:
+        return {}
     partial = docs.select("text", F.col("lang").cast("string")).mapInArrow(total, "lang string, sums array<double>")
     whole = partial.groupBy("lang").agg(F.array(*[F.sum(F.col("sums")[k]) for k in range(width + 1)]).alias("sums"))
-    return {row.lang: (np.array(row.sums[: len(CLASSES)]) / row.sums[-1], np.array(row.sums[len(CLASSES) : -1]) / row.sums[-1])
-            for row in whole.collect() if row.sums[-1]}
+    references = {}
+    for row in whole.collect():
+        means = np.array(row.sums[:-1]) / row.sums[-1]
+        references[row.lang] = Reference(means[: len(CLASSES)], common[row.lang], means[len(CLASSES) :][: len(common[row.lang]) + 1])
+    return references
 
 
 def _distance(rows: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -138,31 +209,42 @@ def _distance(rows: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((part(rows) + part(np.broadcast_to(reference, rows.shape))) / 2, 0, 1))
 
 
-def quality(docs: DataFrame, references: dict[str, tuple[np.ndarray, np.ndarray]], text: str = "text",
-            limits: Limits = Limits()) -> Column:
-    """A struct with the MEASURES of each text, its distances to the closest reference (class_distance
-    and word_distance), base_failed and kept.
+def quality(docs: DataFrame, references: dict[str, Reference], text: str = "text", limits: Limits = Limits(), lang: str = "lang") -> Column:
+    """A struct with the MEASURES of each text, its distances to a reference (class_distance and
+    word_distance), base_failed and kept.
 
-    Null counts as an empty text, which has no words and fails. Without references, distances are 0."""
+    The reference is that of the text's language or, if the text is too far from it and so may be in
+    another language, the closest of all. Texts whose language is null or has no reference are not
+    compared, and their distances are 0. Null counts as an empty text, which has no words and fails."""
 
     def judge(batch: pa.RecordBatch) -> pa.Array:
         texts = batch["text"]
         words = split_words(texts)
         measures = _measures(texts, words)
+        n_words, repeated = measures[:, 0], measures[:, 4]
+        allowed = np.column_stack([base + margin / np.sqrt(np.maximum(n_words, 1)) for base, margin in (limits.class_distance, limits.word_distance)])
         distances = np.zeros((len(texts), 2))
         if references and len(words.codes):
-            classes, common = _histograms(words)
-            each = np.array([[_distance(classes, a), _distance(common, b)] for a, b in references.values()])
-            closest = each.sum(1).argmin(0)
-            distances = each[closest, :, np.arange(len(texts))]
-        n_words, repeated = measures[:, 0], measures[:, 4]
+            classes, bare = _class_shares(words), _bare(words)
+
+            def apart(chosen: np.ndarray, one: Reference) -> np.ndarray:
+                return np.column_stack([_distance(classes[chosen], one.classes), _distance(_word_shares(words, bare, one.common, chosen), one.words)])
+
+            for k, name in enumerate((of_row := _languages(batch, "1"))[0]):
+                chosen = (of_row[1] == k) & (n_words > 0)
+                if name in references and chosen.any():
+                    distances[chosen] = apart(chosen, references[name])
+            chosen = (distances > allowed).any(1)
+            if chosen.any():
+                each = np.array([apart(chosen, one) for one in references.values()])
+                distances[chosen] = each[each.sum(2).argmin(0), np.arange(chosen.sum())]
         failed = (n_words < limits.min_words) | (100 * repeated > limits.max_repeated * n_words)
-        allowed = [base + margin / np.sqrt(np.maximum(n_words, 1)) for base, margin in (limits.class_distance, limits.word_distance)]
-        far = (distances > np.column_stack(allowed)).any(1)
+        far = (distances > allowed).any(1)
         kept = ~failed & ~(far & (n_words >= limits.min_compared))
         columns = [*measures.T, *distances.T, failed, kept]
         return pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns],
                                           names=[*MEASURES, "class_distance", "word_distance", "base_failed", "kept"])
 
     kind = ", ".join(f"{name} long" for name in MEASURES) + ", class_distance double, word_distance double, base_failed boolean, kept boolean"
-    return F.arrow_udf(lambda texts: by_portions(judge)(texts), kind)(docs[text])
+    language = docs[lang].cast("string") if references else F.lit(None).cast("string")
+    return F.arrow_udf(lambda texts, languages: by_portions(judge)(texts, languages), kind)(docs[text], language)
