@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.llm import cotraining, embedding_dedup, main_text, packing, quality_rules, secret_scan, segment_sampling, simhash, toxicity, warc
-from wayfarer.llm.common import read
+from wayfarer.llm import cotraining, embedding_dedup, main_text, packing, quality_rules, secret_scan, segment_sampling, simhash, toxicity, warc, whitening
+from wayfarer.llm.common import materialize, read
+from wayfarer.llm.vectors import fixed_point
 from wayfarer.session import scratch_path
 
 HELD_OUT = "pmod(crc32(coalesce(cast(doc_id as string), '')), 4) = 2"
@@ -89,3 +90,16 @@ def conversation_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     turns = read(spark, folder, "conversations")
     samples = segment_sampling.sampled_segmentations(turns["text"], tokenizer("piece_bpe_32k.model"), [turns["conv_id"], turns["turn"]])
     return turns.select("conv_id", "turn", samples.alias("samples"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the 32 directions of most variance, in standard deviations, with figures of the fit.
+
+    `deviation` is null where a long can't hold it."""
+    vectors = materialize(fixed_point(read(spark, folder, "embeddings"), 64, 1_000_000), "whole-vectors")
+    model = whitening.fit(vectors)
+    rows = materialize(whitening.whiten(vectors, model), "whitened")
+    shares = F.array(*[F.lit(share) for share in (model.variances.clip(0) / (model.total_variance or 1.0)).tolist()])
+    placed = rows.select("vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return placed.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                         F.get(shares, F.col("at")).alias("explained"), F.lit(whitening.identity_error(rows, model)).alias("identity_error"))
