@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.llm import cotraining, embedding_dedup, main_text, packing, quality_rules, secret_scan, segment_sampling, simhash, toxicity, warc, whitening
+from wayfarer.llm import cotraining, embedding_dedup, main_text, metric_tree, packing, quality_rules, secret_scan, segment_sampling, simhash, toxicity, warc, whitening
 from wayfarer.llm.common import materialize, read
 from wayfarer.llm.vectors import fixed_point
 from wayfarer.session import scratch_path
@@ -103,3 +103,9 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     placed = rows.select("vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
     return placed.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
                          F.get(shares, F.col("at")).alias("explained"), F.lit(whitening.identity_error(rows, model)).alias("identity_error"))
+
+
+def vector_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector, the five others of highest inner product, all in steps of 1/256."""
+    vectors = materialize(fixed_point(read(spark, folder, "embeddings"), 256, limit=metric_tree.LIMIT), "whole-vectors")
+    return metric_tree.top_products(metric_tree.build(vectors, 6), vectors.where("vec_id % 50 = 0"), 5)
