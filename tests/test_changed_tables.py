@@ -1,3 +1,4 @@
+import os
 import shutil
 
 from wayfarer.plans import models
@@ -7,11 +8,13 @@ from wayfarer.sources.tables import SCHEMAS, read_table
 
 def test_new_tables_give_new_answers_in_one_session(spark, odd_dir):
     base = scratch_path(spark, "changing").removeprefix("file:")
-    shutil.copytree(odd_dir, base)
+    os.makedirs(base)
+    for name in SCHEMAS:
+        shutil.copyfile(f"{odd_dir}/{name}.parquet", f"{base}/{name}.parquet")
     before = models.user_item_matrix(spark, base).count()
     fewer = read_table(spark, odd_dir, "visit_history").where("UserID % 2 = 0")
     fewer.write.mode("overwrite").parquet(f"{base}/more.parquet")
     target = f"{base}/visit_history.parquet"
     part = spark.read.parquet(f"{base}/more.parquet").toPandas()
     part.to_parquet(target)
-    assert set(SCHEMAS) and 0 < models.user_item_matrix(spark, base).count() < before
+    assert 0 < models.user_item_matrix(spark, base).count() < before

@@ -18,9 +18,8 @@ def _rows(df):
 def test_csv_round_trip(spark, odd_dir, name):
     original = read_table(spark, odd_dir, name)
     base = scratch_path(spark, "csv")
-    # Spark's CSV writer names the output folder; read it back as <base>/<name>.csv.
     store.write_table(original, base, f"{name}.csv", fmt="csv")
-    back = read_table(spark, base, name, fmt="csv")
+    back = read_table(spark, store.release(spark, base).folder, name, fmt="csv")
     assert back.schema == original.schema
     # Empty strings and the missing-value tokens read back as NULL, as CSV exports intend.
     def norm(df):

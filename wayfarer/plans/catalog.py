@@ -157,9 +157,10 @@ def raw_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     visits = validation.visit_checks(t.visit_history, t.travelers, t.destinations).checkpoint(eager=True)
     reviews = validation.review_checks(t.reviews, t.travelers, t.destinations).checkpoint(eager=True)
-    out = scratch_path(spark, "quarantine")
-    store.write_table(validation.quarantine(visits, t.visit_history.columns), out, "visit_history")
-    store.write_table(validation.quarantine(reviews, t.reviews.columns), out, "reviews")
+    quarantine = store.begin(spark, scratch_path(spark, "quarantine"))
+    quarantine.write(validation.quarantine(visits, t.visit_history.columns), "visit_history")
+    quarantine.write(validation.quarantine(reviews, t.reviews.columns), "reviews")
+    quarantine.finish()
     return validation.validation_report(t.destinations, t.travelers, visits, reviews)
 
 

@@ -79,8 +79,10 @@ def feedback_history_export(spark: SparkSession, data_dir: str, days: int = 30)
     events = load_events(Tables(spark, data_dir))
     start = events.agg(F.max("timestamp") - F.make_dt_interval(F.lit(days))).scalar()
     chosen = feedback.events_between(events, start)
-    path = store.write_table(chosen, scratch_path(spark, "feedback-export"), "feedback_history", fmt="csv")
-    return spark.read.schema(chosen.schema).option("header", True).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
+    export = store.begin(spark, scratch_path(spark, "feedback-export"))
+    written = export.write(chosen, "feedback_history", fmt="csv")
+    export.finish()
+    return written
 
 
 def feedback_adjusted_popularity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from wayfarer.operators import catalog as cat_ops
 from wayfarer.operators import collaborative, content, hybrid, interactions, preferences
 from wayfarer.operators.factors import SvdResult
 from wayfarer.session import scratch_path
+from wayfarer.sources import store
 from wayfarer.sources.tables import Tables, stamp
 
 _FITS: dict = {}
@@ -228,5 +229,7 @@ def boosted_regressor_predictions(spark: SparkSession, data_dir: str) -> DataFra
     from wayfarer.operators import boosting
     training = regressor_training_set(spark, data_dir).checkpoint(eager=True)
     folder = scratch_path(spark, "regressor")
-    boosting.save(boosting.fit(training), folder)
+    release = store.begin(spark, folder)
+    boosting.save(boosting.fit(training), release)
+    release.finish()
     return boosting.predict(boosting.load(folder), training).select("UserID", "DestinationID", "label", "prediction")

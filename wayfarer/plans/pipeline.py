@@ -1,9 +1,13 @@
-"""The three production jobs and their query wrappers.
+"""The production jobs and their query wrappers.
 
-preprocess: raw tables -> destination catalog, traveler profiles, interactions, metadata.
-train:      processed tables only -> encoded catalog, scaled features, neighbour lists,
-            factor tables, singular values, regressor training rows, the regressor.
-serve:      stored model tables and a request table -> hybrid answers, with no refit.
+preprocess: raw tables -> destination catalog, traveler profiles, interactions, popularity cut points, metadata.
+train:      processed tables only -> category codes, feature scaling, neighbour lists, factor tables,
+            singular values, regressor training rows, the regressor.
+refresh:    both of these, as one release.
+serve:      a stored training release and a request table -> answers, with no refit.
+place:      a stored training release and new destinations -> their most similar trained ones, with no refit.
+
+Each run is stored as one release (`sources/store.py`): readers see all of its tables or none.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from wayfarer.operators import profiles as prof_ops
 from wayfarer.operators.factors import SvdResult
 from wayfarer.session import scratch_path
 from wayfarer.sources import store
+from wayfarer.sources.store import Release
 from wayfarer.sources.tables import Tables, stamp
 
 METADATA_SCHEMA = T.StructType([
@@ -50,69 +55,115 @@ def metadata_record(catalog: DataFrame, profiles: DataFrame, interactions: DataF
                     F.localtimestamp().alias("processing_date")))
 
 
+PROCESSED = ("popularity_quartiles", "destination_catalog", "user_profiles", "interactions")
+
+
+def store_catalog(release: Release, destinations: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The destination catalog, with the popularity cut points it was made with."""
+    quartiles = release.write(cat_ops.popularity_quartiles(destinations), "popularity_quartiles")
+    return release.write(cat_ops.destination_catalog(destinations, reviews, quartiles), "destination_catalog")
+
+
+def store_processed(release: Release, raw: Tables) -> None:
+    """All processed tables and the metadata record."""
+    catalog = store_catalog(release, raw.destinations, raw.reviews)
+    profiles = release.write(prof_ops.user_profiles(raw.travelers, raw.visit_history, raw.destinations), "user_profiles")
+    interactions = release.write(inter_ops.user_destination_interactions(raw.visit_history, raw.reviews), "interactions")
+    release.write(metadata_record(catalog, profiles, interactions).coalesce(1), "metadata", fmt="json")
+
+
 def preprocess(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
-    """Run preprocessing and write its outputs under out_dir (replacing earlier ones).
-    Returns the one-row summary computed from the written tables."""
-    t = Tables(spark, raw_dir)
-    catalog = cat_ops.destination_catalog(t.destinations, t.reviews)
-    profiles = prof_ops.user_profiles(t.travelers, t.visit_history, t.destinations)
-    interactions = inter_ops.user_destination_interactions(t.visit_history, t.reviews)
-    store.write_table(catalog, out_dir, "destination_catalog")
-    store.write_table(profiles, out_dir, "user_profiles")
-    store.write_table(interactions, out_dir, "interactions")
-    written = {n: store.read_stored(spark, out_dir, n) for n in store.PROCESSED}
-    store.write_json_record(metadata_record(written["destination_catalog"], written["user_profiles"],
-                                            written["interactions"]), out_dir, "metadata")
-    c = written["destination_catalog"].agg(F.count(F.lit(1)).alias("destinations"),
-                                           F.avg("AvgRating").alias("mean_rating"),
-                                           F.coalesce(F.sum("ReviewCount"), F.lit(0)).cast("bigint")
-                                           .alias("total_reviews"))
-    u = written["user_profiles"].agg(F.count(F.lit(1))).scalar()
-    i = written["interactions"].agg(F.count(F.lit(1))).scalar()
+    """Run preprocessing and store its outputs as the newest release of out_dir.
+    Returns the one-row summary computed from the stored tables."""
+    release = store.begin(spark, out_dir)
+    store_processed(release, Tables(spark, raw_dir))
+    release.finish()
+    c = release.table("destination_catalog").agg(F.count(F.lit(1)).alias("destinations"),
+                                                 F.avg("AvgRating").alias("mean_rating"),
+                                                 F.coalesce(F.sum("ReviewCount"), F.lit(0)).cast("bigint")
+                                                 .alias("total_reviews"))
+    u = release.table("user_profiles").agg(F.count(F.lit(1))).scalar()
+    i = release.table("interactions").agg(F.count(F.lit(1))).scalar()
     return c.select("destinations", u.alias("users"), i.alias("interactions"), "mean_rating", "total_reviews")
 
 
 def read_metadata(spark: SparkSession, out_dir: str) -> DataFrame:
-    return store.read_json_record(spark, out_dir, "metadata", METADATA_SCHEMA)
+    return store.release(spark, out_dir).table("metadata", METADATA_SCHEMA)
+
+
+def store_features(release: Release) -> DataFrame:
+    """Category codes, feature means and deviations of the release's catalog, and the vectors made with them."""
+    catalog = release.table("destination_catalog")
+    vocabulary = release.write(content.encoding_vocabulary(catalog), "encoding_vocabulary")
+    encoded = release.write(content.label_encoded_catalog(catalog, vocabulary), "encoded_catalog")
+    scaling = release.write(content.feature_scaling(encoded), "feature_scaling")
+    return release.write(content.scale_features(encoded, scaling), "feature_vectors")
+
+
+def store_factors(release: Release, exact: bool = True) -> None:
+    """The traveler-destination matrix of the release's interactions and its factors."""
+    spark = release.spark
+    matrix = release.write(collaborative.user_item_matrix(release.table("interactions")), "user_item_matrix")
+    res = collaborative.factorize(matrix, exact=exact)
+    none = res.user_factors is None
+    release.write(spark.createDataFrame([], "UserID bigint, user_idx bigint, f array<double>") if none else res.user_factors,
+                  "user_factors")
+    release.write(spark.createDataFrame([], "DestinationID bigint, item_idx bigint, v array<double>") if none else res.item_factors,
+                  "item_factors")
+    release.write(collaborative.singular_values(spark, res), "singular_values")
+
+
+def store_models(release: Release, neighbours: int = 10, exact: bool = True) -> None:
+    """Every model, fitted from the processed tables that the release holds."""
+    units = content.unit_vectors(store_features(release))
+    release.write(content.similar_destinations(units, neighbours), "similar_destinations")
+    store_factors(release, exact)
+    training = release.write(boosting.training_set(release.table("interactions"), release.table("destination_catalog")),
+                             "regressor_training_set")
+    boosting.save(boosting.fit(training), release)
 
 
 def train(spark: SparkSession, processed_dir: str, model_dir: str, neighbours: int = 10,
           exact: bool = True) -> DataFrame:
-    """Fit every model from the processed tables and store each component under model_dir.
-    Returns (component, row_count)."""
-    catalog = store.read_stored(spark, processed_dir, "destination_catalog")
-    interactions = store.read_stored(spark, processed_dir, "interactions")
-    vocab = content.encoding_vocabulary(catalog)
-    store.write_table(vocab, model_dir, "encoding_vocabulary")
-    encoded = content.label_encoded_catalog(catalog, store.read_stored(spark, model_dir, "encoding_vocabulary"))
-    store.write_table(encoded, model_dir, "encoded_catalog")
-    encoded = store.read_stored(spark, model_dir, "encoded_catalog")
-    scaled = content.standardize(encoded)
-    store.write_table(scaled, model_dir, "feature_vectors")
-    units = content.unit_vectors(store.read_stored(spark, model_dir, "feature_vectors"))
-    store.write_table(content.similar_destinations(units, neighbours), model_dir, "similar_destinations")
-    matrix = collaborative.user_item_matrix(interactions)
-    store.write_table(matrix, model_dir, "user_item_matrix")
-    res = collaborative.factorize(store.read_stored(spark, model_dir, "user_item_matrix"), exact=exact)
-    if res.user_factors is not None:
-        store.write_table(res.user_factors, model_dir, "user_factors")
-        store.write_table(res.item_factors, model_dir, "item_factors")
-    else:
-        store.write_table(spark.createDataFrame([], "UserID bigint, user_idx bigint, f array<double>"),
-                          model_dir, "user_factors")
-        store.write_table(spark.createDataFrame([], "DestinationID bigint, item_idx bigint, v array<double>"),
-                          model_dir, "item_factors")
-    store.write_table(collaborative.singular_values(spark, res), model_dir, "singular_values")
-    training = boosting.training_set(interactions, catalog)
-    store.write_table(training, model_dir, "regressor_training_set")
-    training = store.read_stored(spark, model_dir, "regressor_training_set")
-    boosting.save(boosting.fit(training), model_dir, "regressor")
-    # Serving needs the catalog and the visited pairs next to the models.
-    store.write_table(catalog, model_dir, "destination_catalog")
-    store.write_table(interactions.select("UserID", "DestinationID"), model_dir, "visited_pairs")
+    """Fit every model from the newest processed tables and store them, together with the tables that
+    serving needs, as the newest release of model_dir. Returns (component, row_count)."""
+    processed, release = store.release(spark, processed_dir), store.begin(spark, model_dir)
+    for name in PROCESSED:
+        release.write(processed.table(name), name)
+    store_models(release, neighbours, exact)
+    release.finish()
     return component_counts(spark, model_dir)
 
 
+def refresh(raw: Tables, base: str) -> Release:
+    """Preprocess and train as one release below `base`."""
+    release = store.begin(raw.spark, base)
+    store_processed(release, raw)
+    store_models(release)
+    return release.finish()
+
+
+def catalog_changes(before: Release, after: Release) -> DataFrame:
+    """Popularity tier and composite score of every destination in two releases, null where one lacks it."""
+    old, new = (release.table("destination_catalog").select("DestinationID", F.col("PopularityTier").alias(f"{age}Tier"),
+                                                            F.col("CompositeScore").alias(f"{age}Score"))
+                for release, age in ((before, "Old"), (after, "New")))
+    return old.join(new, "DestinationID", "full").select("DestinationID", "OldTier", "NewTier", "OldScore", "NewScore")
+
+
+def place_destinations(spark: SparkSession, model_dir: str, destinations: DataFrame, reviews: DataFrame,
+                       neighbours: int = 10) -> DataFrame:
+    """The most similar trained destinations of destinations that arrived after training.
+
+    Popularity cut points, category codes and feature scaling come from the newest release, so a new
+    destination is placed without a refit and whatever else arrives with it."""
+    release = store.release(spark, model_dir)
+    catalog = cat_ops.destination_catalog(destinations, reviews, release.table("popularity_quartiles"))
+    encoded = content.label_encoded_catalog(catalog, release.table("encoding_vocabulary"))
+    units = content.unit_vectors(content.scale_features(encoded, release.table("feature_scaling")))
+    return content.nearest_destinations(units, content.unit_vectors(release.table("feature_vectors")), neighbours)
+
+
 COMPONENTS = [("encoded_catalog", "encoded_catalog"), ("feature_vectors", "feature_vectors"),
               ("similar_destinations", "similar_destinations"), ("user_factors", "user_factors"),
               ("item_factors", "item_factors"), ("singular_values", "singular_values"),
@@ -120,9 +171,9 @@ COMPONENTS = [("encoded_catalog", "encoded_catalog"), ("feature_vectors", "featu
 
 
 def component_counts(spark: SparkSession, model_dir: str) -> DataFrame:
-    """Row count of every stored component (counted from the stored tables)."""
-    parts = [store.read_stored(spark, model_dir, table).select(F.lit(component).alias("component"))
-             for component, table in COMPONENTS]
+    """Row count of every component of the newest training release (counted from the stored tables)."""
+    release = store.release(spark, model_dir)
+    parts = [release.table(table).select(F.lit(component).alias("component")) for component, table in COMPONENTS]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
@@ -132,13 +183,11 @@ def component_counts(spark: SparkSession, model_dir: str) -> DataFrame:
         "component", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
 
 
-def load_factors(spark: SparkSession, model_dir: str) -> SvdResult:
-    """Factor tables and singular values restored from a model folder."""
-    users = store.read_stored(spark, model_dir, "user_factors")
-    items = store.read_stored(spark, model_dir, "item_factors")
-    sigma = [r.singular_value for r in store.read_stored(spark, model_dir, "singular_values").orderBy("i").collect()]
-    matrix = store.read_stored(spark, model_dir, "user_item_matrix")
-    sizes = matrix.agg(F.max("user_idx").alias("u"), F.max("item_idx").alias("i")).first()
+def load_factors(release: Release) -> SvdResult:
+    """Factor tables and singular values of a training release."""
+    users, items = release.table("user_factors"), release.table("item_factors")
+    sigma = [r.singular_value for r in release.table("singular_values").orderBy("i").collect()]
+    sizes = release.table("user_item_matrix").agg(F.max("user_idx").alias("u"), F.max("item_idx").alias("i")).first()
     n_users = 0 if sizes["u"] is None else int(sizes["u"]) + 1
     n_items = 0 if sizes["i"] is None else int(sizes["i"]) + 1
     if not sigma:
@@ -151,19 +200,22 @@ def stored_factors(spark: SparkSession, data_dir: str) -> SvdResult | None:
     key = _bundle_key(spark, data_dir)
     if key not in _BUNDLES:
         return None
-    return load_factors(spark, _BUNDLES[key][1])
+    return load_factors(store.release(spark, _BUNDLES[key][1]))
 
 
 def serve(spark: SparkSession, model_dir: str, requests: DataFrame, out_path: str) -> DataFrame:
-    """Answer every request with the hybrid list from stored tables and write the answers."""
-    catalog = store.read_stored(spark, model_dir, "destination_catalog")
-    visited = store.read_stored(spark, model_dir, "visited_pairs")
-    res = load_factors(spark, model_dir)
+    """Answer every request from the newest training release, with no refit.
+
+    Stores two tables as one release and returns the first: `answers`, the hybrid list of every request,
+    and `similar`, the destinations most like the request's seed."""
+    release = store.release(spark, model_dir)
+    catalog = release.table("destination_catalog")
     pref = hybrid.preference_leg(requests, catalog)
-    cf = hybrid.collaborative_leg(requests, res, visited, catalog).checkpoint(eager=True)
-    answers = hybrid.hybrid(requests, catalog, pref, cf)
-    store.write_table(answers, out_path, "answers")
-    return store.read_stored(spark, out_path, "answers")
+    cf = hybrid.collaborative_leg(requests, load_factors(release), release.table("interactions"), catalog).checkpoint(eager=True)
+    answers = store.begin(spark, out_path)
+    answers.write(hybrid.hybrid(requests, catalog, pref, cf), "answers")
+    answers.write(hybrid.recommend_similar(requests, content.unit_vectors(release.table("feature_vectors")), catalog), "similar")
+    return answers.finish().table("answers")
 
 
 # ---- query wrappers ---------------------------------------------------------------------

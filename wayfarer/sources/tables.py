@@ -138,3 +138,9 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.base_dir, name)
         return self._cache[name]
+
+    def replaced(self, **tables: DataFrame) -> Tables:
+        """The same tables but for those given."""
+        other = Tables(self.spark, self.base_dir)
+        other._cache = {**self._cache, **tables}
+        return other
