@@ -34,6 +34,7 @@ CASES = [
     ("destination_seasonality", sql.DESTINATION_SEASONALITY_SQL),
     ("monthly_travel_guide", sql.MONTHLY_TRAVEL_GUIDE_SQL),
     ("visit_date_formats", sql.VISIT_DATE_FORMATS_SQL),
+    ("also_visited", sql.ALSO_VISITED_SQL),
 ]
 
 
@@ -56,3 +57,9 @@ def test_sorted_quantiles_equal_percentile(spark, sf001, odd_dir, which):
     assert forced.n == small.n and forced.n_imputed == small.n_imputed
     for a, b in zip(forced[:4], small[:4]):
         assert a == pytest.approx(b, abs=1e-12)
+
+
+def test_busy_travelers_are_dealt_into_shares(spark, sf0001):
+    from wayfarer.operators.visitors import also_visited
+    from wayfarer.sources.tables import read_table
+    assert_same(also_visited(read_table(spark, sf0001, "visit_history"), read_table(spark, sf0001, "destinations"), share=3), sf0001, sql.ALSO_VISITED_SQL)

@@ -163,25 +163,42 @@ def test_request_outcome_counts(spark, sf001):
     assert got == expected
 
 
-def test_distributed_svd_path(spark, sf0001, monkeypatch):
-    """With the in-memory bound forced to 0, the SVD keeps its blocks as checkpointed
-    DataFrames joined to the cells (the path for matrices too large for the driver)."""
-    from wayfarer.operators import collaborative, factors
-    matrix = jobs.user_item_matrix(spark, sf0001)
-    pdf = matrix.toPandas()
-    a = np.zeros((pdf.user_idx.max() + 1, pdf.item_idx.max() + 1))
-    a[pdf.user_idx, pdf.item_idx] = pdf.InteractionScore
-    k = min(50, min(a.shape) - 1)
-    expected = np.linalg.svd(a, compute_uv=False)[:k]
-    monkeypatch.setattr(factors, "MAX_BROADCAST_BYTES", 0)
-    res = collaborative.factorize(matrix, exact=True, tol=1e-12)
-    assert res.k == k
-    assert np.allclose(res.singular_values, expected, rtol=1e-6, atol=1e-9 * expected[0])
-    # Compare the basis-independent projection A V V^T with the exact one (this small matrix
-    # is rank-deficient, so null-space columns of V are not determined).
-    v = np.stack(res.item_factors.orderBy("item_idx").toPandas().v.to_numpy())
+def _checked(spark, a, monkeypatch, **sizes):
+    """The factorization of a dense matrix, against NumPy's."""
+    from wayfarer.operators import factors
+    for name, value in sizes.items():
+        monkeypatch.setattr(factors, name, value)
+    cells = spark.createDataFrame([(int(i), int(j), float(a[i, j])) for i, j in zip(*np.nonzero(a))], "user_idx long, item_idx long, value double")
+    k = min(10, min(a.shape) - 1)
+    res = factors.truncated_svd(cells, *a.shape, k, oversample=10)
     _, s, vt = np.linalg.svd(a, full_matrices=False)
-    exact_v = vt[:k].T
-    assert np.allclose(a @ v @ v.T, a @ exact_v @ exact_v.T, atol=1e-6)
-    live = np.asarray(res.singular_values) > 1e-8 * expected[0]
-    assert np.allclose((v.T @ v)[np.ix_(live, live)], np.eye(live.sum()), atol=1e-6)
+    assert np.allclose(res.singular_values, s[:k], rtol=1e-8, atol=1e-10 * s[0])
+    v = np.stack(res.item_factors.orderBy("item_idx").toPandas().v.to_numpy())
+    f = np.stack(res.user_factors.orderBy("user_idx").toPandas().f.to_numpy())
+    assert np.allclose(v.T @ v, np.eye(k), atol=1e-10) and np.allclose(f, a @ v, atol=1e-8)
+    live = int((s[:k] > 1e-9 * s[0]).sum())
+    assert np.linalg.norm(v[:, :live] - vt[:live].T @ (vt[:live] @ v[:, :live]), 2) < 1e-8
+    return res
+
+
+def test_svd_in_many_pieces_with_restarts(spark, monkeypatch):
+    """Small pieces, split cells and a short basis give NumPy's values and subspace."""
+    rng = np.random.default_rng(1)
+    a = np.where(rng.random((230, 170)) < 0.15, rng.random((230, 170)) * 5, 0)
+    a[:, 3] = rng.random(230)  # a destination that everyone visited
+    res = _checked(spark, a, monkeypatch, ROWS=32, CELLS=300, FAN_IN=2, MAX_STEPS=4)
+    assert res.iterations > 4
+
+
+def test_svd_of_low_rank(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    _checked(spark, rng.random((60, 4)) @ rng.random((4, 40)), monkeypatch, ROWS=16)
+
+
+def test_fitted_travelers_fold_in_to_their_own_factors(spark, sf001):
+    from wayfarer.operators import collaborative
+    res = jobs.svd_of(spark, sf001)
+    folded = collaborative.fold_in(jobs.matrix_of(spark, sf001), res)
+    both = res.user_factors.join(folded.user_factors.withColumnRenamed("f", "g"), "UserID").toPandas()
+    assert len(both) == res.n_users
+    assert abs(np.stack(both.f) - np.stack(both.g)).max() < 1e-9

@@ -47,6 +47,22 @@ def factorize(matrix: DataFrame, exact: bool = True, max_rank: int = MAX_RANK, *
     return res
 
 
+def fold_in(scores: DataFrame, res: SvdResult) -> SvdResult:
+    """The factors with the travelers of `scores` (UserID, DestinationID, InteractionScore) in place of the fitted ones.
+
+    A traveler's factors are their scores times the item factors, which gives a fitted traveler their own
+    factors again. Scores of other destinations count nothing, and travelers with no other scores are left
+    out. Directions too weak to be told from rounding are dropped."""
+    if res.item_factors is None:
+        return res
+    live = sum(value >= 1e-6 * res.singular_values[0] for value in res.singular_values)
+    items = res.item_factors.withColumn("v", F.slice("v", 1, live))
+    sums = [F.sum(F.col("InteractionScore") * F.get("v", F.lit(i))) for i in range(live)]
+    users = (scores.where("InteractionScore is not null and UserID is not null").join(items, "DestinationID")
+             .groupBy("UserID").agg(F.array(*sums).alias("f")))
+    return SvdResult(live, res.n_users, res.n_items, res.singular_values[:live], items, users, res.iterations)
+
+
 def reconstruction_error(matrix: DataFrame, res: SvdResult) -> DataFrame:
     """users, items, k, ||A||_F and ||A - A_k||_F = sqrt(||A||^2 - sum of top-k sigma^2)."""
     spark = matrix.sparkSession

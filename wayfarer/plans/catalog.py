@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.operators import analytics, catalog, interactions, preferences, profiles, travel_guide
+from wayfarer.operators import analytics, catalog, interactions, preferences, profiles, travel_guide, visitors
 from wayfarer.operators.ranking import top_k
 from wayfarer.sources.tables import Tables
 
@@ -202,3 +202,9 @@ def monthly_travel_guide(spark: SparkSession, data_dir: str) -> DataFrame:
 def visit_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits counted by the format of their date, to see which formats an import must know."""
     return profiles.visit_date_formats(Tables(spark, data_dir).visit_history)
+
+
+def also_visited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Travelers who went here also went there: the ten destinations that share most visitors with each."""
+    t = Tables(spark, data_dir)
+    return visitors.also_visited(t.visit_history, t.destinations)

@@ -278,3 +278,13 @@ UNION ALL SELECT 'yyyy-MM-dd HH:mm:ss', count(b), min(b), max(b) FROM p
 UNION ALL SELECT 'dd/MM/yyyy', count(c), min(c), max(c) FROM p
 UNION ALL SELECT 'unparsed', count(*) FILTER (WHERE VisitDate IS NOT NULL AND coalesce(a, b, c) IS NULL), NULL, NULL FROM p
 UNION ALL SELECT 'missing', count(*) FILTER (WHERE VisitDate IS NULL), NULL, NULL FROM p"""
+
+ALSO_VISITED_SQL = """WITH
+p AS (SELECT DISTINCT UserID, DestinationID FROM visit_history WHERE UserID IS NOT NULL AND DestinationID IN (SELECT DestinationID FROM destinations)),
+n AS (SELECT DestinationID, count(*) AS visitors FROM p GROUP BY 1),
+c AS (SELECT a.DestinationID AS SeedID, b.DestinationID, count(*) AS shared_visitors
+      FROM p a JOIN p b ON a.UserID = b.UserID AND a.DestinationID <> b.DestinationID GROUP BY 1, 2),
+o AS (SELECT c.*, shared_visitors / (s.visitors + d.visitors - shared_visitors) AS overlap
+      FROM c JOIN n s ON s.DestinationID = c.SeedID JOIN n d ON d.DestinationID = c.DestinationID)
+SELECT SeedID, CAST(rk AS INTEGER) AS rank, DestinationID, shared_visitors, overlap
+FROM (SELECT *, row_number() OVER (PARTITION BY SeedID ORDER BY round(overlap, 9) DESC, DestinationID) AS rk FROM o) WHERE rk <= 10"""

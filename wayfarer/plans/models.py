@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.operators import catalog as cat_ops
-from wayfarer.operators import collaborative, content, hybrid, interactions, preferences
+from wayfarer.operators import collaborative, content, evaluation, hybrid, interactions, preferences
 from wayfarer.operators.factors import SvdResult
 from wayfarer.session import scratch_path
 from wayfarer.sources import store
@@ -216,6 +216,12 @@ def request_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pref_out.unionByName(hyb)
 
 
+def evaluate_recommenders(spark: SparkSession, data_dir: str, cutoff: str = "2026-01-01") -> DataFrame:
+    """How well lists built from visits before the cutoff predict later visits."""
+    t = Tables(spark, data_dir)
+    return evaluation.evaluate_recommenders(t.visit_history, t.reviews, t.destinations, cutoff)
+
+
 # ---- regressor -------------------------------------------------------------------------
 
 def regressor_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,14 @@ train:      processed tables only -> category codes, feature scaling, neighbour
             singular values, regressor training rows, the regressor.
 refresh:    both of these, as one release.
 serve:      a stored training release and a request table -> answers, with no refit.
-place:      a stored training release and new destinations -> their most similar trained ones, with no refit.
+place:      a stored training release and new destinations or travelers -> their lists, with no refit.
 
 Each run is stored as one release (`sources/store.py`): readers see all of its tables or none.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -164,6 +164,18 @@ def place_destinations(spark: SparkSession, model_dir: str, destinations: DataFr
     return content.nearest_destinations(units, content.unit_vectors(release.table("feature_vectors")), neighbours)
 
 
+def place_travelers(spark: SparkSession, model_dir: str, interactions: DataFrame, length: int = 10) -> DataFrame:
+    """Lists of unvisited destinations for travelers who came after training, from the stored item factors.
+
+    `interactions` are their scored pairs; nothing is fitted, and no traveler's list depends on another's."""
+    release = store.release(spark, model_dir)
+    res = collaborative.fold_in(interactions, load_factors(release))
+    tops = collaborative.collaborative_top_k(res, interactions, length)
+    kept = tops.join(release.table("destination_catalog").select("DestinationID"), "DestinationID", "left_semi")
+    order = Window.partitionBy("UserID").orderBy("rank")
+    return kept.select("UserID", F.row_number().over(order).alias("rank"), "DestinationID", "CFScore")
+
+
 COMPONENTS = [("encoded_catalog", "encoded_catalog"), ("feature_vectors", "feature_vectors"),
               ("similar_destinations", "similar_destinations"), ("user_factors", "user_factors"),
               ("item_factors", "item_factors"), ("singular_values", "singular_values"),
