@@ -38,3 +38,14 @@ def test_empty_table(spark):
     folder = scratch_path(spark, "archive-test")
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)
     assert warc.read_archives(spark, folder).count() == 0
+
+
+def test_ranges_are_even_whatever_the_ids(spark):
+    ends = [-(2**63), 2**63 - 1, 0]
+    ids = [*ends, *range(10**15, 10**15 + 300), *[None] * 200]
+    pages = spark.createDataFrame([(i, "u", f"<p>{n}</p>" + "x" * 990) for n, i in enumerate(ids)], "page_id long, url string, html string")
+    folder = scratch_path(spark, "archive-test")
+    manifest = warc.write_archives(pages.repartition(5), folder, range_bytes=20_000).collect()
+    assert sum(f.records for f in manifest) == len(ids)
+    assert len(manifest) >= 25 and max(f.records for f in manifest) <= 40
+    assert {r.page_id for r in warc.read_archives(spark, folder).collect()} == set(ids)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 def fixed_point(vectors: DataFrame, steps: int, offset: int = 0, limit: int = 1 << 40) -> DataFrame:
     """vec_id and x for the usable rows of `vectors` (vec_id, embedding): each entry c becomes floor(steps * c) + offset.
 
-    Vectors that are null or empty, hold a null or non-finite entry, or an entry that
-    reaches `limit` steps are left out, and so are vectors of another length than most. Of lengths equally common the smaller
-    one counts. Other columns are ignored."""
+    Vectors that are null or empty, hold a null or non-finite entry, or an entry that reaches `limit` steps
+    are left out, and so are vectors of another length than most. Of lengths equally common the smaller one
+    counts. Other columns are ignored."""
     entries = F.col("embedding")
     known = F.forall(entries, lambda c: c.isNotNull() & (F.abs(c.cast("double")) * steps < limit))
     usable = vectors.select("vec_id", "embedding").where((F.size(entries) > 0) & known)

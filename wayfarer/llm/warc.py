@@ -10,11 +10,15 @@ from __future__ import annotations
 import hashlib
 import uuid
 import zlib
+from bisect import bisect
 from collections.abc import Iterator
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.llm.common import materialize
@@ -22,7 +26,6 @@ from wayfarer.session import ship_package
 
 RANGE_BYTES = 32 << 20  # of html in a range of ids
 FILE_BYTES = 64 << 20  # compressed, after which a file is full
-CELLS = 4096  # parts of the ids' span whose html is measured to find the ranges
 MIN_SHARED = 1000  # bytes from which equal payloads are stored once
 DATE = "1970-01-01T00:00:00Z"
 CHUNK = 1 << 20
@@ -102,6 +105,33 @@ def _writer(folder: str, file_bytes: int, date: str) -> callable:
     return write
 
 
+def _key() -> Column:
+    """Text that orders rows by page_id, nulls first, then by digest."""
+    number = F.lpad(F.hex(F.col("page_id").bitwiseXOR(F.lit(-(1 << 63)))), 16, "0")
+    return F.concat(F.coalesce(number, F.lit("")), F.lit(" "), "digest")
+
+
+def _bounds(payloads: DataFrame, range_bytes: int) -> list[str]:
+    """The first keys of all ranges but the first, for ranges of about `range_bytes` whatever the ids."""
+    # The order is fixed, so that sizes can be added up over its partitions.
+    ordered = payloads.select(_key().alias("key"), "size").orderBy("key").checkpoint()
+    sizes = {row["part"]: row["size"] for row in ordered.groupBy(F.spark_partition_id().alias("part")).agg(F.sum("size").alias("size")).collect()}
+    before = dict(zip(sorted(sizes), accumulate((sizes[part] for part in sorted(sizes)), initial=0)))
+
+    def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done, last = before.get(TaskContext.get().partitionId(), 0), -1
+        for batch in batches:
+            size = batch["size"].to_numpy().astype(np.int64)
+            number = (done + np.cumsum(size) - size) // range_bytes
+            new = np.flatnonzero(np.diff(number, prepend=last))
+            yield pa.record_batch([number[new], batch["key"].take(pa.array(new))], ["number", "key"])
+            if len(number):
+                done, last = done + int(size.sum()), number[-1]
+
+    found = ordered.mapInArrow(starts, "number long, key string").groupBy("number").agg(F.min("key").alias("key"))
+    return sorted({row["key"] for row in found.collect()})[1:]
+
+
 def write_archives(pages: DataFrame, folder: str, range_bytes: int = RANGE_BYTES, file_bytes: int = FILE_BYTES, date: str = DATE) -> DataFrame:
     """Write a record for every row of `pages` (page_id, url, html) to a new folder that all executors
     reach, and return the manifest: file, records, bytes.
@@ -117,22 +147,15 @@ def write_archives(pages: DataFrame, folder: str, range_bytes: int = RANGE_BYTES
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("html")).withColumn("digest", F.sha1("html"))
     light = materialize(rows.select("page_id", "digest", F.octet_length("html").alias("size")), "payloads")
 
-    low, high = light.agg(F.min("page_id"), F.max("page_id")).first()
-    width = ((high or 0) - (low or 0)) // CELLS + 1
-    cell = F.coalesce(((F.col("page_id") - F.lit(low or 0)) / width).cast("int"), F.lit(0))
-    sizes = {r.cell: r.size for r in light.groupBy(cell.alias("cell")).agg(F.sum("size").alias("size")).collect()}
-    shards, before = [], 0
-    for i in range(CELLS):
-        shards.append(before // range_bytes)
-        before += sizes.get(i, 0)
-    shard = F.element_at(F.lit(shards), cell + 1)
+    bounds = _bounds(light, range_bytes)
+    shard = F.arrow_udf(lambda keys: pa.array([bisect(bounds, key) for key in keys.to_pylist()], pa.int32()), "int")(_key())
 
     shared = (light.where(F.col("size") >= MIN_SHARED).groupBy("digest").agg(F.max("page_id").alias("keeper"), F.count("*").alias("n")).where("n > 1 and keeper is not null"))
     marks = light.select("page_id", "digest").distinct().join(shared, "digest")
     none = lambda kind: F.lit(None).cast(kind)
     together = (rows.select(shard.alias("shard"), "page_id", "digest", none("long").alias("keeper"), "url", "html")
                 .union(marks.select(shard, "page_id", "digest", "keeper", none("string"), none("binary"))))
-    written = (together.repartitionById(shards[-1] + 1, F.col("shard")).sortWithinPartitions("shard", "page_id", "digest", F.col("keeper").asc_nulls_last(), "url")
+    written = (together.repartitionById(len(bounds) + 1, F.col("shard")).sortWithinPartitions("shard", "page_id", "digest", F.col("keeper").asc_nulls_last(), "url")
                .mapInArrow(_writer(folder, file_bytes, date), "file string, records long, bytes long"))
     written.write.parquet(f"{folder}/{MANIFEST}")
     return spark.read.parquet(f"{folder}/{MANIFEST}")
