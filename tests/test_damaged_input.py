@@ -53,7 +53,7 @@ def test_a_small_basis_is_restarted_until_it_converges(spark, monkeypatch, exact
     rng = np.random.default_rng(3)
     a = rng.random((150, 120)) * (rng.random((150, 120)) < 0.2)
     cells = spark.createDataFrame([(int(i), int(j), float(a[i, j])) for i, j in zip(*np.nonzero(a))], "user_idx long, item_idx long, value double")
-    monkeypatch.setattr(factors, "max_krylov_width", lambda *_: 40)
+    monkeypatch.setattr(factors, "MAX_STEPS", 5)
     found = factors.truncated_svd(cells, 150, 120, 10, exact=exact, oversample=10)
     assert np.allclose(found.singular_values, np.linalg.svd(a, compute_uv=False)[:10], rtol=close)
 

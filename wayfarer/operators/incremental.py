@@ -1,23 +1,19 @@
 """Keeping the interaction table current by merging batches instead of rebuilding.
 
-The table is versioned: each merge writes a new version folder and then appends a row
-to a commit log; readers take the newest committed version, so a failed merge leaves
-the previous version in place and nothing is ever deleted. The raw visit and review rows
-of every batch are appended to a row store; since interactions count rows equal in every
-column once, storing a batch twice changes nothing. A merge recomputes only the pairs its
-batch touches, from all stored rows of those pairs, and keeps every other row of the
-previous version; merging the same batch twice gives the same table.
+Visits, reviews and interactions lie in the same hash buckets of their (traveler, destination) pair. Every
+batch is appended to the stored rows, and the interactions of the buckets it touches are worked out from the
+rows of those buckets alone. Since interactions count rows equal in every column once, merging a batch twice
+changes nothing, and a merge that stops half-way leaves the table as it was until it is run again.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayfarer.operators.interactions import PAIR, user_destination_interactions
+from wayfarer.sources.buckets import BucketedTable, bucket_of
 from wayfarer.sources.tables import REVIEWS, VISIT_HISTORY, conform
 
 INTERACTIONS_SCHEMA = T.StructType([
@@ -25,55 +21,38 @@ INTERACTIONS_SCHEMA = T.StructType([
     T.StructField("AvgInteractionRating", T.DoubleType()), T.StructField("InteractionCount", T.LongType()),
     T.StructField("InteractionScore", T.DoubleType())])
 
-_COMMITS = T.StructType([T.StructField("version", T.LongType()), T.StructField("batch_id", T.StringType()),
-                         T.StructField("suffix", T.StringType())])
-
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+def interactions_table(spark: SparkSession, table_path: str) -> BucketedTable:
+    return BucketedTable(spark, table_path, INTERACTIONS_SCHEMA, PAIR)
 
 
-def current_version(spark: SparkSession, table_path: str) -> int | None:
-    value = _read_or_empty(spark, f"{table_path}/_commits", _COMMITS).agg(F.max("version")).first()[0]
-    return None if value is None else int(value)
+def current_version(spark: SparkSession, table_path: str) -> int:
+    """Number of merges so far."""
+    return interactions_table(spark, table_path).version()
 
 
 def read_interactions(spark: SparkSession, table_path: str) -> DataFrame:
-    commits = _read_or_empty(spark, f"{table_path}/_commits", _COMMITS)
-    row = commits.orderBy(F.col("version").desc()).first()
-    if row is None:
-        return spark.createDataFrame([], INTERACTIONS_SCHEMA)
-    return spark.read.schema(INTERACTIONS_SCHEMA).parquet(f"{table_path}/v={row['version']:09d}-{row['suffix']}")
+    return interactions_table(spark, table_path).read()
 
 
-def _pairs(df: DataFrame) -> DataFrame:
-    return df.select(*PAIR).where(F.col("UserID").isNotNull() & F.col("DestinationID").isNotNull())
+def _append(rows: DataFrame, path: str, buckets: int) -> None:
+    """Add the rows that name a pair, by bucket."""
+    named = rows.dropna(subset=PAIR).withColumn("bucket", bucket_of(PAIR, buckets))
+    named.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(path)
 
 
 def merge_batch(spark: SparkSession, table_path: str, rows_path: str, batch_id: str,
                 visits: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Merge one batch of raw visit and review rows into the interaction table (upsert by
-    (UserID, DestinationID)); returns the new committed table."""
-    visits, reviews = conform(visits, VISIT_HISTORY), conform(reviews, REVIEWS)
-    visits.write.mode("append").parquet(f"{rows_path}/visits/batch_id={batch_id}")
-    reviews.write.mode("append").parquet(f"{rows_path}/reviews/batch_id={batch_id}")
-    # Without the batch's name, so that a row delivered in two batches still counts once.
-    all_visits = conform(spark.read.schema(VISIT_HISTORY).parquet(f"{rows_path}/visits"), VISIT_HISTORY)
-    all_reviews = conform(spark.read.schema(REVIEWS).parquet(f"{rows_path}/reviews"), REVIEWS)
-    touched = _pairs(visits).unionByName(_pairs(reviews)).distinct()
-    recomputed = user_destination_interactions(all_visits.join(touched, PAIR, "left_semi"),
-                                               all_reviews.join(touched, PAIR, "left_semi"))
-    previous = read_interactions(spark, table_path)
-    merged = previous.join(touched, PAIR, "left_anti").unionByName(recomputed)
-    version = (current_version(spark, table_path) or 0) + 1
-    # A folder left by a merge that failed before its commit keeps its name; use a new one.
-    suffix = uuid.uuid4().hex[:8]
-    merged.write.mode("errorifexists").parquet(f"{table_path}/v={version:09d}-{suffix}")
-    spark.createDataFrame([(version, str(batch_id), suffix)], _COMMITS).write.mode("append").parquet(
-        f"{table_path}/_commits")
-    return read_interactions(spark, table_path)
+    """Merge one batch of raw visit and review rows into the interaction table; returns the new table."""
+    table = interactions_table(spark, table_path)
+    batch = {"visits": conform(visits, VISIT_HISTORY), "reviews": conform(reviews, REVIEWS)}
+    for name, rows in batch.items():
+        _append(rows, f"{rows_path}/{name}", table.buckets)
+    touched = table.touched(*(rows.dropna(subset=PAIR) for rows in batch.values()))
+
+    def stored(name: str) -> DataFrame:
+        schema = T.StructType(batch[name].schema.fields + [T.StructField("bucket", T.IntegerType())])
+        return spark.read.schema(schema).parquet(f"{rows_path}/{name}").where(F.col("bucket").isin(touched)).drop("bucket")
+
+    table.merge(str(batch_id), touched, lambda: user_destination_interactions(stored("visits"), stored("reviews")))
+    return table.read()

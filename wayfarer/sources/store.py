@@ -28,7 +28,7 @@ def _new_run() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
     except Exception as err:
@@ -91,7 +91,7 @@ def begin(spark: SparkSession, base: str) -> Release:
 
 def releases(spark: SparkSession, base: str) -> DataFrame:
     """run, finished_ns and tables (name to format) of every finished release."""
-    found = _read_or_none(spark, f"{base.rstrip('/')}/manifests/*", _MANIFEST)
+    found = read_or_none(spark, f"{base.rstrip('/')}/manifests/*", _MANIFEST)
     return spark.createDataFrame([], _MANIFEST) if found is None else found
 
 
@@ -129,8 +129,8 @@ def read_batches(spark: SparkSession, base: str, schema: T.StructType) -> DataFr
     """Rows of all committed batches (one committed run per batch), with a batch_id column."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType()),
                                          T.StructField("run", T.StringType())])
-    commits = _read_or_none(spark, f"{base.rstrip('/')}/_commits", _BATCH_COMMITS)
-    data = _read_or_none(spark, base, full) if commits is not None else None
+    commits = read_or_none(spark, f"{base.rstrip('/')}/_commits", _BATCH_COMMITS)
+    data = read_or_none(spark, base, full) if commits is not None else None
     if commits is None or data is None:
         return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
     chosen = commits.groupBy("batch_id").agg(F.min("run").alias("run"))

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from wayfarer.functions.events import EVENT_SCHEMA, parse_lines
 from wayfarer.operators import feedback
 from wayfarer.sources import store
+from wayfarer.sources.buckets import BucketedTable
 from wayfarer.sources.tables import FEEDBACK_LOG
 
 EVENT_COLUMNS = [f.name for f in EVENT_SCHEMA.fields]
@@ -150,7 +151,9 @@ def read_daily_counts(spark: SparkSession, out_path: str) -> DataFrame:
     return (newest.groupBy("event_date", "feedback").agg(F.sum("b.events").cast("bigint").alias("events")))
 
 
-LATEST_SCHEMA = EVENT_SCHEMA
+def latest_state(spark: SparkSession, state_path: str) -> BucketedTable:
+    """The newest event per (user_id, destination_id)."""
+    return BucketedTable(spark, state_path, EVENT_SCHEMA, ["user_id", "destination_id"])
 
 
 def run_latest_state_stream(spark: SparkSession, log_path: str, state_path: str, checkpoint_path: str,
@@ -158,14 +161,17 @@ def run_latest_state_stream(spark: SparkSession, log_path: str, state_path: str,
                             timeout_seconds: float | None = None):
     """Upserts each batch's newest event per (user_id, destination_id) into the state table.
 
-    The table is merge-on-read: a batch writes only its own per-key winners, and reading
-    keeps the newest (timestamp, log_offset) per key over all of them. The merge is a max,
-    so an older late event never replaces a newer one, and any batching or replay gives the
-    same table."""
+    The table holds one row per key after every batch, and a batch rewrites only the buckets of its keys.
+    The newest (timestamp, log_offset) wins, so an older late event never replaces a newer one, and any
+    batching or replay gives the same table."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         events = parse_lines(batch).where(F.col("_valid")).select(*EVENT_COLUMNS)
-        store.write_batch(feedback.latest_per_pair(events), state_path, batch_id)
+        newest = feedback.latest_per_pair(events).persist()
+        table = latest_state(batch.sparkSession, state_path)
+        touched = table.touched(newest)
+        table.merge(str(batch_id), touched, lambda: feedback.latest_per_pair(table.read(touched).union(newest.select(*EVENT_COLUMNS))))
+        newest.unpersist()
 
     writer = (read_log_stream(spark, log_path, max_files_per_trigger).writeStream
               .foreachBatch(write_batch).option("checkpointLocation", checkpoint_path))
@@ -173,9 +179,4 @@ def run_latest_state_stream(spark: SparkSession, log_path: str, state_path: str,
 
 
 def read_latest_state(spark: SparkSession, state_path: str) -> DataFrame:
-    return feedback.latest_per_pair(_batches(spark, state_path, LATEST_SCHEMA).drop("batch_id"))
-
-
-def compact_latest_state(spark: SparkSession, state_path: str, snapshot_base: str) -> str:
-    """Fold all upserts into a new committed snapshot (e.g. on a schedule), so reads stay cheap."""
-    return store.write_table(read_latest_state(spark, state_path), snapshot_base, "latest_state")
+    return latest_state(spark, state_path).read()
