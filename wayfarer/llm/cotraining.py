@@ -1,9 +1,13 @@
 """A quality classifier trained by co-training on two views of documents.
 
 One classifier sees only a document's text, the other only what is known about it: language, source
-and length. In each round both judge documents without labels, and each hands those it is most sure
-of to the other as examples. In the end, both are calibrated on labelled documents that neither has
-learned from, and together they score all documents.
+and length. In each round both judge every document without a label, and each hands those it is most
+sure of to the other as examples. In the end, both are calibrated on labelled documents that neither
+has learned from, and together they score all documents.
+
+Both are linear discriminants: they need no more of their examples than counts, sums and sums of
+products, which Spark adds up over all documents. Only these sums and the labelled rows, whose number
+is bounded, reach Spark's driver.
 """
 
 from __future__ import annotations
@@ -18,14 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.llm.common import by_portions, fit_logistic, portions, split_words
+from wayfarer.llm.common import by_portions, fit_logistic, materialize, portions, split_words
 from wayfarer.session import ship_package
 
 WORDS = 128  # columns that words share by a hash
 SOURCES = 64  # columns that languages and sources share by a hash
 SIZES = 24  # classes of length, each twice as long as the one before
 ROUNDS = 4
-HANDED = 0.05  # of the documents without labels, the share that a view hands over in a round
+HANDED = 0.05  # of the documents a view puts in a class, the share it hands over in the first round; each round adds as much
 SURE = 0.95  # probability of the label given that a document needs for it
 
 
@@ -80,54 +84,139 @@ def _logit(weights: np.ndarray, x: np.ndarray) -> np.ndarray:
     return np.clip(weights[0] + x @ weights[1:], -30, 30)
 
 
-def co_train(views: list[np.ndarray], label: np.ndarray) -> QualityModel:
-    """Learn from rows of two views with labels 1, 0 or, where there is none, -1. Every fourth labelled row calibrates."""
-    labelled = np.flatnonzero(label >= 0)
-    known, held = np.delete(labelled, slice(None, None, 4)), labelled[::4]
-    if len(np.unique(label[known])) < 2 or len(np.unique(label[held])) < 2:
+@dataclass
+class Examples:
+    """What a discriminant needs of its examples: their number and sum in each class, and the sum of their products."""
+
+    count: np.ndarray
+    total: np.ndarray
+    products: np.ndarray
+
+    @classmethod
+    def of(cls, x: np.ndarray, y: np.ndarray) -> Examples:
+        return cls(np.array([(y == c).sum() for c in (0, 1)], float), np.array([x[y == c].sum(0) for c in (0, 1)]), x.T @ x)
+
+    def __add__(self, other: Examples) -> Examples:
+        return Examples(self.count + other.count, self.total + other.total, self.products + other.products)
+
+    def __mul__(self, weight: float) -> Examples:
+        return Examples(self.count * weight, self.total * weight, self.products * weight)
+
+    def flat(self) -> np.ndarray:
+        return np.concatenate([self.count, self.total.ravel(), self.products.ravel()])
+
+    @classmethod
+    def from_flat(cls, values: np.ndarray, width: int) -> Examples:
+        return cls(values[:2], values[2 : 2 + 2 * width].reshape(2, width), values[2 + 2 * width :].reshape(width, width))
+
+
+def discriminant(examples: Examples) -> np.ndarray:
+    """Bias and weights of the line between the two classes, both of which need examples.
+
+    The fewer the examples, the less the columns' dependence on each other counts."""
+    n, width = examples.count.sum(), examples.total.shape[1]
+    means = examples.total / examples.count[:, None]
+    within = examples.products / n - (means.T * examples.count / n) @ means
+    spread = np.maximum(within.diagonal(), 0)
+    trust = n / (n + width)
+    within = trust * within + np.diag((1 - trust) * spread + 0.01 * spread.mean() + 1e-9)
+    weights = np.linalg.solve(within, means[1] - means[0])
+    return np.concatenate([[-weights @ means.mean(0)], weights])
+
+
+def _calibrated(weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The weights scaled and shifted so that they give the log-odds of the labels y."""
+    bias, slope = fit_logistic((weights[0] + x @ weights[1:])[:, None], y, pull=0.5)
+    return np.concatenate([[bias + slope * weights[0]], slope * weights[1:]])
+
+
+def _matrix(column: pa.Array, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.float16).reshape(-1, width).astype(float)
+
+
+def _views(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [_matrix(batch["text_view"], 256 + WORDS), _matrix(batch["metadata_view"], SOURCES + SIZES)]
+
+
+def _sure_from(unlabelled: DataFrame, weights: list[np.ndarray], share: float) -> np.ndarray:
+    """For each view, the log-odds up to which and from which it hands documents over as low and as high quality."""
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_logit(w, x)) for w, x in zip(weights, _views(batch))], names=["text", "metadata"])
+
+    rank = lambda name, high: F.percentile_approx(F.when((F.col(name) > 0) == F.lit(high), F.col(name)), 1 - share if high else share, 10_000)
+    found = unlabelled.mapInArrow(judge, "text double, metadata double").agg(*[rank(name, high) for name in ("text", "metadata") for high in (False, True)]).first()
+    least = np.log(SURE / (1 - SURE))
+    return np.array([[min(-least, low if low is not None else -least), max(least, high if high is not None else least)] for low, high in (found[:2], found[2:])])
+
+
+def _handed(unlabelled: DataFrame, weights: list[np.ndarray], sure: np.ndarray) -> list[Examples]:
+    """For each view, the sums over all documents that the other view is sure of."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = None
+        for batch in batches:
+            views = _views(batch)
+            logits = [_logit(w, x) for w, x in zip(weights, views)]
+            label = [np.where(z >= high, 1, np.where(z <= low, 0, -1)) for z, (low, high) in zip(logits, sure)]
+            sums = [Examples.of(x[y >= 0], y[y >= 0]) for x, y in zip(views, reversed(label))]
+            totals = [a + b for a, b in zip(totals, sums)] if totals else sums
+        if totals:
+            flat = np.concatenate([one.flat() for one in totals])
+            seen = np.flatnonzero(flat)
+            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(flat[seen])], names=["cell", "total"])
+
+    added = unlabelled.mapInArrow(add_up, "cell long, total double").groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
+    widths = [len(w) - 1 for w in weights]
+    sizes = [2 + 2 * width + width * width for width in widths]
+    flat = np.zeros(sum(sizes))
+    flat[added["cell"].to_numpy()] = added["total"].to_numpy()
+    return [Examples.from_flat(part, width) for part, width in zip(np.split(flat, sizes[:1]), widths)]
+
+
+def co_train(views: list[np.ndarray], label: np.ndarray, unlabelled: DataFrame) -> QualityModel:
+    """Learn from labelled rows of the two views and from all rows of `unlabelled` (text_view, metadata_view).
+
+    A quarter of the labelled rows of each class only calibrates. What was handed over is judged anew in
+    each round, and together it weighs no more than the labelled rows, however many documents there are."""
+    held = np.zeros(len(label), bool)
+    for kind in (0, 1):
+        held[np.flatnonzero(label == kind)[1::4]] = True
+    if min(np.bincount(label[held], minlength=2)) == 0:
         return QualityModel(*(np.zeros(view.shape[1] + 1) for view in views), np.zeros(3))
-    taught = [label.copy() for _ in views]
-    for one in taught:
-        one[held] = -1
-    fit = lambda k: fit_logistic(views[k][taught[k] >= 0], taught[k][taught[k] >= 0].astype(float), pull=1.0)
-    unknown = np.flatnonzero(label < 0)
-    for _ in range(ROUNDS):
-        sure = []
-        for k, view in enumerate(views):
-            p = 1 / (1 + np.exp(-_logit(fit(k), view[unknown])))
-            best = np.argsort(-np.abs(p - 0.5), kind="stable")[: int(HANDED * len(unknown)) + 1]
-            sure.append([(unknown[i], int(p[i] > 0.5)) for i in best if max(p[i], 1 - p[i]) >= SURE])
-        for k, handed in enumerate(reversed(sure)):
-            for i, value in handed:
-                if taught[k][i] < 0:
-                    taught[k][i] = value
-    weights = [fit(k) for k in range(len(views))]
+    taught = [Examples.of(view[~held], label[~held]) for view in views]
+    fit_view = lambda k, examples: _calibrated(discriminant(examples), views[k][held], label[held].astype(float))
+    weights = [fit_view(k, taught[k]) for k in (0, 1)]
+    for turn in range(ROUNDS):
+        handed = _handed(unlabelled, weights, _sure_from(unlabelled, weights, HANDED * (turn + 1)))
+        weights = [fit_view(k, taught[k] + handed[k] * min(1.0, taught[k].count.sum() / max(handed[k].count.sum(), 1))) for k in (0, 1)]
     logits = np.column_stack([_logit(w, view[held]) for w, view in zip(weights, views)])
     return QualityModel(*weights, fit_logistic(logits, label[held].astype(float), pull=0.5))
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> QualityModel:
+def fit(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000) -> QualityModel:
     """Learn from `docs` (doc_id, text, lang, source, n_chars) and `labels` (doc_id, quality).
 
-    Training takes all documents, or a share of them, chosen by a hash of the id, that comes to about
-    max_rows: their views are the only rows that meet in one place. Conflicting labels count as low
-    quality, null ids and labels as none. Without both kinds of labels, every document scores 0.5."""
+    All documents take part. Of the labels, about max_labels at most are used, half of them for each
+    class, chosen by a hash of the id; other documents count as having none. Conflicting labels count as
+    low quality, null ids and labels as none, and repeated documents teach once by their label. Unless
+    both classes have two labelled documents, every document scores 0.5."""
     ship_package(docs.sparkSession)
-    share = min(1.0, max_rows / max(docs.count(), 1))
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))
-    known = labels.where("quality is not null").where(chosen).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rows = docs.where(chosen).select("doc_id", "text", "lang", "source", "n_chars").join(known, "doc_id", "left")
+    known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg((F.min("quality") > 0).cast("int").alias("label"))
+    counts = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
+    part = lambda kind: int(min(1.0, max_labels / 2 / max(counts.get(kind, 0), 1)) * (1 << 30))
+    known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.when(F.col("label") == 1, part(1)).otherwise(part(0)))
 
     def views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (portion for whole in batches for portion in portions(whole)):
-            both = np.hstack([text_view(batch["text"]), metadata_view(batch["lang"], batch["source"], batch["n_chars"])])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pc.fill_null(batch["quality"].cast(pa.int32()), -1), pa.array(list(both.astype(np.float32)))],
-                                             names=["doc_id", "label", "view"])
-
-    seen = rows.mapInArrow(views, "doc_id long, label int, view array<float>").toArrow().sort_by("doc_id")
-    width = 256 + WORDS + SOURCES + SIZES
-    both = seen["view"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-    return co_train([both[:, : 256 + WORDS], both[:, 256 + WORDS :]], seen["label"].to_numpy())
+            both = text_view(batch["text"]), metadata_view(batch["lang"], batch["source"], batch["n_chars"])
+            packed = [pa.array([row.tobytes() for row in view.astype(np.float16)], pa.binary()) for view in both]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"], *packed], names=["doc_id", "label", "text_view", "metadata_view"])
+
+    rows = docs.select("doc_id", "text", "lang", "source", "n_chars").join(F.broadcast(known), "doc_id", "left")
+    seen = materialize(rows.mapInArrow(views, "doc_id long, label int, text_view binary, metadata_view binary"), "document-views")
+    labelled = (seen.where("label is not null").groupBy("doc_id", "label").agg(F.min(F.struct("text_view", "metadata_view")).alias("view"))
+                .select("doc_id", "label", "view.*").toArrow().sort_by("doc_id").combine_chunks())
+    return co_train(_views(labelled), labelled["label"].to_numpy().astype(int), seen.where("label is null").select("text_view", "metadata_view"))
 
 
 def quality_score(docs: DataFrame, model: QualityModel) -> Column:
