@@ -98,10 +98,14 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, pull: float = 0.05) -> np.ndarray
     ones = np.column_stack([np.ones(len(x)), x / scale])
     ridge = np.array([1e-6, *[pull] * x.shape[1]])
     weights = np.zeros(ones.shape[1])
+    loss = lambda w: np.logaddexp(0, np.where(y > 0, -1, 1) * (ones @ w)).sum() + ridge @ (w * w) / 2
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(ones @ weights, -30, 30)))
         slope = (ones * (p * (1 - p))[:, None]).T @ ones + np.diag(ridge)
-        step = np.clip(np.linalg.solve(slope, ones.T @ (y - p) - ridge * weights), -5, 5)
+        step = np.linalg.solve(slope, ones.T @ (y - p) - ridge * weights)
+        # A full step can overshoot where the curve is flat.
+        while abs(step).max() >= 1e-6 and loss(weights + step) > loss(weights):
+            step /= 2
         weights += step
         if abs(step).max() < 1e-6:
             break
