@@ -1,5 +1,8 @@
 """The pages are made up for the test."""
 
+import math
+from collections import Counter
+
 from wayfarer.llm import main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
@@ -61,3 +64,38 @@ def test_articles_in_comments_and_teasers_stay_out():
     assert main_text.blocks_of(f"<article><p>The story</p>{comments}</article>{comments}") == [("/article/p", "The story")]
     teaser = "<aside><article>More</article></aside>"
     assert main_text.blocks_of(f"<body><p>The story</p>{teaser}</body>") == [("/body/p", "The story")]
+
+
+def test_teasers_and_comments_do_not_replace_the_story():
+    kept = lambda page: [text for _, text in main_text.blocks_of(page)]
+    story = "<div class=content><p>A long story of the sea and its ships</p><p>Its end</p></div>"
+    assert kept(f"<body>{story}<article>Teaser</article></body>") == ["A long story of the sea and its ships", "Its end"]
+    links = "<div><a href=/1>A link that is longer than all of the story</a></div>"
+    assert kept(f"<body>{links}<article>The story</article></body>") == ["The story"]
+    for name in ("reader-comments", "user-comment", "user_comment big"):
+        assert kept(f"<body>{story}<div class='{name}'><p>Nice!</p></div></body>") == ["A long story of the sea and its ships", "Its end"]
+
+
+def test_quotes_in_tags_are_read_as_browsers_do():
+    kept = lambda page: [text for _, text in main_text.blocks_of(page)]
+    assert kept("<p title='it's'>One</p><p>Two</p><p>It's three</p>") == ["One", "Two", "It's three"]
+    assert kept('<p title=5">One</p><p title="a > b">Two</p><p title=\'"\'>Three</p>') == ["One", "Two", "Three"]
+    assert kept("<p title='class=ad'>One</p><p class=x class=ad>Two</p><scripted>Three</scripted>") == ["One", "Two", "Three"]
+
+
+def test_style_tree_equals_counts_by_hand(spark):
+    pages = [f"<body><div class=x><p>{'Same' if i % 3 else f'Text {i}'}</p>{'<ul><li>a</ul>' * (i % 2)}</div></body>" for i in range(12)]
+    parsed = [main_text._nodes(main_text.blocks_of(page)) for page in pages]
+    different = {str(nodes): nodes for nodes in parsed}.values()
+    expected = {}
+    for path in {node["path"] for nodes in different for node in nodes}:
+        here = [node for nodes in different for node in nodes if node["path"] == path]
+        count = lambda key: Counter(node[key] for node in here).values()
+        entropy = lambda of: -sum(c / len(here) * math.log(c / len(here)) for c in of) / math.log(len(here)) if len(here) > 1 else 1.0
+        text = 1 - sum(math.log(c) for c in count("content")) / len(count("content")) / math.log(len(here)) if len(here) > 1 else 1.0
+        weight = main_text.DECAY ** len(count("style"))
+        expected[path] = (1 - weight) * entropy(count("style")) + weight * text
+    rows = [("h", [(n["path"], n["style"], n["content"]) for n in nodes]) for nodes in parsed]
+    tree = main_text.node_importance(spark.createDataFrame(rows, f"host string, nodes {main_text.NODES}"))
+    assert {r.path: round(r.importance, 9) for r in tree.collect()} == {path: round(value, 9) for path, value in expected.items()}
+    assert texts(spark, []) == {}

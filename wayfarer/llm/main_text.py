@@ -26,10 +26,13 @@ MIN_IMPORTANCE = 0.2
 DECAY = 0.9  # weight of a node's text for each different way in which it is built
 SALTS = 16  # parts into which the pages of one host are dealt
 
+# As in browsers, a quote opens a value only right after an equals sign; elsewhere it is a letter like any other.
+VALUE = r"""=\s*(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^\s>"'][^\s>]*)"""
+INSIDE_TAG = rf"(?:{VALUE}|[^>])*+"
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|iframe|svg|textarea|select|title)\b(?:"[^"]*"|'[^']*'|[^'">])*>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.I | re.S)
-ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+    rf"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|iframe|svg|textarea|select|title)(?=[\s/>]){INSIDE_TAG}>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*)({INSIDE_TAG})(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.I | re.S)
+ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|([^\s>]*)))?""")
 SPACE = re.compile(r"\s+")
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -55,34 +58,50 @@ PURPOSE_NAMES = set("ad ads advert adverts advertisement advertising sponsor spo
                     "share-buttons share-links social-links social-media social-share social-icons related-posts related-articles "
                     "related-links recommended-posts comments-area comments-section comments-list comment-list comment-body comment-form "
                     "comment-respond disqus-thread".split())
+# Names that end in one of these tell the purpose too, such as reader-comments, unless they only say whether the page has it.
+PURPOSE_ENDINGS = set("comment comments replies discussion menu nav navigation sidebar footer ad ads advert adverts banner newsletter breadcrumbs pagination".split())
+STATES = set("has no not with without show hide is".split())
+
+
+def _names_purpose(name: str) -> bool:
+    words = name.split("-")
+    return name in PURPOSE_NAMES or (words[-1] in PURPOSE_ENDINGS and not STATES & set(words))
 
 
 def _signature(tag: str, attributes: str) -> tuple[str, bool]:
     """The element's name in paths, and whether its purpose rules out main text."""
-    names = [(key.lower(), a or b or c) for key, a, b, c in ATTRIBUTE.findall(attributes)] if attributes else []
-    whole = {name for _, value in names for name in value.lower().replace("_", "-").split()}
-    label = ".".join(sorted({word for key, value in names if key == "class" for word in value.split()}))
-    return f"{tag}.{label}" if label else tag, tag in PURPOSE_TAGS or (tag not in NEVER_BY_NAME and bool(whole & PURPOSE_NAMES))
+    values: dict[str, str] = {}
+    for key, a, b, c in ATTRIBUTE.findall(attributes):
+        values.setdefault(key.lower(), a or b or c)
+    whole = {name for key in ("class", "id", "role") for name in values.get(key, "").lower().replace("_", "-").split()}
+    label = ".".join(sorted(set(values.get("class", "").split())))
+    return f"{tag}.{label}" if label else tag, tag in PURPOSE_TAGS or (tag not in NEVER_BY_NAME and any(map(_names_purpose, whole)))
 
 
 def blocks_of(page: str) -> list[tuple[str, str]]:
     """(path, text) of each block of a page in order, without branches whose purpose is not main text.
 
-    If the page has an article or main element with text, only what such elements hold counts. Page
-    headers are left out, headers of articles stay. A main element counts wherever it is. Articles in
-    branches ruled out, which may be comments or teasers, count if the page has none elsewhere and they
-    are at least as long as any other block."""
-    # Open elements: tag, path, whether text in it is left out, whether it is in an article, and the
-    # number of that article if it is in a branch ruled out, or else 0.
-    stack = [("", "", False, False, 0)]
-    found: list[tuple[str, str, bool, int]] = []
+    If the page has a main element with text, only what it holds counts, wherever it is. Otherwise either
+    the article elements count or all that is outside them: outside, if it has the longest block and more
+    text in all, links aside, as the articles are then teasers. Page headers are left out, headers of
+    articles stay. Articles in branches ruled out, which may be comments or teasers, count if the page has
+    none elsewhere and they are at least as long as any other block."""
+    # Open elements: tag, path, whether text in it is left out, the outermost kind of main element it is
+    # in, and the number of its article if that is in a branch ruled out, or else 0.
+    stack = [("", "", False, "", 0)]
+    found: list[tuple[str, str, str, int]] = []
+    prose: list[int] = []  # length of each block found without its links
     words: list[str] = []
+    linked, in_link = 0, False
 
     def close() -> None:
+        nonlocal linked
         text = SPACE.sub(" ", html.unescape("".join(words))).strip()
         words.clear()
         if text and not stack[-1][2]:
             found.append((stack[-1][1], text, *stack[-1][3:]))
+            prose.append(max(len(text) - linked, 0))
+        linked = 0
 
     def leave(tags: set[str], within: set[str] = frozenset()) -> None:
         for i in range(len(stack) - 1, 0, -1):
@@ -96,8 +115,11 @@ def blocks_of(page: str) -> list[tuple[str, str]]:
     at = 0
     for token in TOKEN.finditer(page):
         words.append(page[at : token.start()])
+        linked += in_link * (token.start() - at)
         at = token.end()
         tag = (token[3] or "").lower()
+        if tag == "a":
+            in_link = not token[2]
         if not tag or tag in INLINE:
             if tag == "br" or token[1]:
                 words.append(" ")
@@ -121,12 +143,16 @@ def blocks_of(page: str) -> list[tuple[str, str]]:
             out, held = False, 0
         elif tag == "article" and out:
             out, held = False, at
-        stack.append((tag, f"{path}/{name}", out or ruled_out, inside or tag in MAIN, held))
+        stack.append((tag, f"{path}/{name}", out or ruled_out, "main" if tag == "main" else inside or (tag if tag in MAIN else ""), held))
     words.append(page[at:])
     close()
-    inside = [(path, text) for path, text, in_main, held in found if in_main and not held]
-    if inside:
-        return inside
+    for kinds in ({"main"}, {"article"}):
+        within = [kind in kinds and not held for _, _, kind, held in found]
+        if any(within):
+            inside = [length for length, is_in in zip(prose, within) if is_in]
+            outside = [length for length, is_in, (*_, held) in zip(prose, within, found) if not is_in and not held]
+            teasers = kinds == {"article"} and max(outside, default=0) > max(inside) and sum(outside) > sum(inside)
+            return [(path, text) for (path, text, _, held), is_in in zip(found, within) if is_in != teasers and not held]
     longest = max((len(text) for _, text, _, held in found if not held), default=0)
     lengths = Counter()
     for _, text, _, held in found:
@@ -210,7 +236,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     """page_id, url and `text` of every row of `pages` (page_id, url, html); other columns are ignored.
 
     Blocks are trimmed, their white space is single spaces, and they are joined by newlines. A page
-    without main text, or whose html is null, has an empty text. Pages without a host form one site.
+    without main text, or whose html is null, has an empty text; an empty table gives an empty one. Pages without a host form one site.
     A node is removed if at least MIN_PAGES different pages of its host have it, its importance is below
     MIN_IMPORTANCE and half that of the whole page, and neither it nor a node in it has a text that differs
     on most pages. So pages that are copies of each other keep their text."""
