@@ -1,16 +1,18 @@
 """Secrets in texts: known formats, and strings that look random.
 
 Long unbroken strings are put through a battery of tests. Each asks how unlikely a string so close to
-random would be if it were ordinary text: evenness of the characters (chi-squared), number of runs of
-letters and digits, and correlation of neighbouring characters. The tests are combined, and within each
-document a false-discovery limit, which grants longer strings more as they can prove more, decides
-which strings count as secrets. All of it consists of Spark SQL expressions on the text column.
+random would be if it were made of words: evenness of the characters (chi-squared), number of runs of
+one kind of character, and dependence of neighbouring letters. What random strings look like follows from
+the encoding, which is inferred. The tests are combined, and within each document a false-discovery limit,
+which grants longer strings more as they can prove more, decides which strings count as secrets. All of it
+consists of Spark SQL expressions on the text column.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +24,28 @@ KINDS = ("assign", "access", "hex", "random")  # in the order in which spans wit
 SHORTEST_VALUE = 12  # of an assigned secret
 FALSE_SHARE = 0.001  # of ordinary strings among those called random
 
-# What the tests expect of ordinary text: the chance that two of its characters are equal, that a
-# character is of another kind than the one before, and the correlation of neighbours where kinds mix.
-EQUAL, CHANGE, CORRELATION = 0.065, 0.1, 0.5
-
+# Words as they stand in names, paths and prose; their letter pairs tell the tests what ordinary strings are made of.
+ORDINARY_WORDS = ("account action address against always andere archive author available because before between binary border browser buffer "
+                  "business button calendar change channel children cliente client cluster collection column command common company component "
+                  "computer config configuration connection content context control conversion country create current customer database default "
+                  "delete description design desktop detail development device different direction directory display distance document download "
+                  "driver editor element enable engine example execute export extension factory feature filter folder format forward framework "
+                  "function general getting global habitat handler header height history import information install instance integer interface "
+                  "international javascript journal keyboard kitchen language layout length library license machine manager market maximum "
+                  "message method minimum mobile module monitor mountain native network number object office online option output oxygen package "
+                  "parameter parser password people performance physical picture platform player policy position private process product profile "
+                  "project property public quality question random reader record request resource response result schedule schema school search "
+                  "section security sequence server service session setting should simple software source special standard string structure "
+                  "system target template thread through ticket training transaction travel unique update upload version virtual visible webhook "
+                  "website weight window without zwischen").split()
+
+# Mean and deviation (of a single character) of the tests' measures over identifiers and paths made of words.
+REPEATS = 0.065, 0.11  # chance that two characters are equal, whatever their case
+KIND_CHANGES = 0.28, 0.28  # share of neighbours of which one is a capital, small letter or digit and the other is not
+VOWEL_CHANGES = 0.62, 0.53  # the same for vowels, consonants and digits, where letters are of one case
+FAMILIARITY = 0.6, 1.65  # how much likelier, as a logarithm, a character is after the one before than in a random string
+
+PART = 256  # characters of the pieces from which masked texts are put together
 SPAN = "struct<start: bigint, end: bigint, value: string>"
 
 
@@ -34,18 +54,22 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each number combined with all before it. Every step doubles the reach, so long arrays take hardly longer per number."""
+    steps = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(numbers), F.lit(1)))).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
+    return F.aggregate(steps, numbers, lambda done, step: F.transform(
+        done, lambda x, i: F.when(i >= step, combine(x, F.get(done, i - step))).otherwise(x)))
+
+
 def _found(text: Column, pattern: str) -> Column:
     """All leftmost non-overlapping matches of the pattern with their places in code points, end exclusive."""
-    gaps, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    def place(matches: Column) -> Column:
+        lengths = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches)), matches,
+                             lambda gap, match: (F.char_length(gap) + F.char_length(match)).cast("bigint"))
+        ends = _once(lengths, lambda known: _running(known, lambda a, b: a + b))
+        return F.zip_with(ends, matches, lambda end, match: F.struct((end - F.char_length(match)).alias("start"), end.alias("end"), match.alias("value")))
 
-    def add(done: Column, one: Column) -> Column:
-        begin = done["at"] + F.char_length(one["gap"])
-        end = begin + F.char_length(one["match"])
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(F.struct(begin.alias("start"), end.alias("end"), one["match"].alias("value")))).alias("spans"))
-
-    pairs = F.zip_with(F.slice(gaps, 1, F.size(matches)), matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, add, lambda done: done["spans"])).otherwise(F.array().cast(f"array<{SPAN}>"))
+    return F.when(text.rlike(pattern), _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def _upper_tail(z: Column) -> Column:
@@ -58,42 +82,62 @@ def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda a, b: a + b)
 
 
-def _evenness(codes: Column, n: Column, size: Column) -> Column:
-    """How far chi-squared against equal shares of the encoding's `size` signs lies below that of ordinary text."""
-    squares = _total(F.transform(F.array_distinct(codes), lambda code: F.pow(F.size(F.filter(codes, lambda x: x == code)).cast("double"), 2.0)))
-    ordinary = size * (1 + (n - 1) * EQUAL) - n
-    return (ordinary - (size / n * squares - n)) / (size / n * F.sqrt(2 * n * (n - 1) * EQUAL))
+def _letter_pairs() -> Column:
+    """Logarithms of how likely each character is after each other one in ordinary strings, at 27 * first + second.
 
+    Characters are 1 to 26 for letters and 0 for digits, which mostly follow each other."""
+    pairs, single = np.zeros((27, 27)), np.ones(27)
+    for word in ORDINARY_WORDS:
+        codes = np.frombuffer(word.encode(), np.uint8) - 96
+        np.add.at(single, codes, 1)
+        np.add.at(pairs, (codes[:-1], codes[1:]), 1)
+    single[0] = single[1:].sum() / 9
+    chance = (pairs + 6 * single / single.sum()) / (pairs.sum(1, keepdims=True) + 6)
+    chance[0] *= 0.4 / chance[0, 1:].sum()
+    chance[0, 0] = 0.6
+    return F.array(*[F.lit(value) for value in np.log(chance).ravel().tolist()])
 
-def _runs(signs: Column, n: Column) -> Column:
-    """How far the changes between capitals, small letters and digits exceed those of ordinary text."""
-    kinds = F.translate(signs, "ABCDEFGHIJKLMNOPQRSTUVWXYZbcdefghijklmnopqrstuvwxyz123456789", "A" * 26 + "a" * 25 + "0" * 9)
-    changes = F.char_length(F.regexp_replace(kinds, r"(.)\1+", "$1")) - 1
-    return (changes - (n - 1) * CHANGE) / F.sqrt((n - 1) * CHANGE * (1 - CHANGE))
+
+def _repeats(codes: Column, n: Column) -> Column:
+    """The chance that two characters are equal. Chi-squared against equal shares grows and falls with it."""
+    squares = _total(F.transform(F.array_distinct(codes), lambda code: F.pow(F.size(F.filter(codes, lambda x: x == code)).cast("double"), 2.0)))
+    return (squares - n) / (n * (n - 1))
 
 
-def _independence(codes: Column, n: Column) -> Column:
-    """How far the correlation of neighbouring characters lies below that of ordinary text."""
-    def measured(around: Column) -> Column:
-        together = F.zip_with(F.slice(around, F.lit(1), F.size(around) - 1), F.slice(around, F.lit(2), F.size(around) - 1), lambda a, b: a * b)
-        return _total(together) / F.greatest(_total(F.transform(around, lambda x: x * x)), F.lit(1e-9))
+def _changes(signs: Column, n: Column, capitals: str, small: str) -> Column:
+    """The share of neighbours of different kinds: digits, and letters as the kinds given for A to Z and a to z."""
+    kinds = F.translate(signs, "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", capitals + small + "0" * 10)
+    return (F.char_length(F.regexp_replace(kinds, r"(.)\1+", "$1")) - 1) / (n - 1)
 
-    centred = _once(_total(codes) / n, lambda mean: F.transform(codes, lambda code: code - mean))
-    return (CORRELATION - _once(centred, measured)) * F.sqrt(n - 1)
+
+def _familiarity(codes: Column, n: Column, letter: Column, digit: Column) -> Column:
+    """How much likelier characters are after the ones before than in a random string, in which a letter
+    of either case has the chance `letter` and all digits together have `digit`."""
+    known = _letter_pairs()
+    pairs = F.zip_with(F.slice(codes, F.lit(1), F.size(codes) - 1), F.slice(codes, F.lit(2), F.size(codes) - 1),
+                       lambda a, b: F.get(known, a * 27 + b) - F.when(b > 0, F.log(letter)).otherwise(F.log(digit)))
+    return _total(pairs) / (n - 1)
 
 
 def _p_value(value: Column) -> Column:
-    """How likely ordinary text is to look as random as the string.
+    """How likely a string made of words is to look as random as this one.
 
-    The encoding is inferred from the characters: hexadecimal, base32 or base64. A string that has not
-    all kinds of characters that its encoding would show at such a length gets 1."""
+    The encoding is inferred from the characters: hexadecimal, base32, base36, base62 or letters only, in
+    one case or both. Strings without letters or with fewer than 16 letters and digits get 1."""
     def battery(signs: Column) -> Column:
         n = F.char_length(signs).cast("double")
-        size = F.when(signs.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16).when(signs.rlike("^[A-Z2-7]+$"), 32).otherwise(64)
-        mixed = signs.rlike("[0-9]") & signs.rlike("[A-Za-z]") & ((size < 64) | (signs.rlike("[a-z]") & signs.rlike("[A-Z]")))
-        codes = F.transform(F.split(signs, ""), lambda sign: F.ascii(sign).cast("double"))
-        z = _once(codes, lambda known: (_evenness(known, n, size) + _runs(signs, n) + _independence(known, n)) / 3**0.5)
-        return F.when(mixed & (n >= 16), _once(z, _upper_tail)).otherwise(1.0)
+        both = signs.rlike("[a-z]") & signs.rlike("[A-Z]")
+        cases = F.when(both, 2).otherwise(1)
+        letters = F.when(signs.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 6).otherwise(26)
+        digits = F.when(~signs.rlike("[0-9]"), 0).when(signs.rlike("^([a-z2-7]+|[A-Z2-7]+)$") & (letters == 26), 6).otherwise(10)
+        size = cases * letters + digits
+        below = lambda measured, usual: (usual[0] - measured) * F.sqrt(n) / usual[1]
+        vowels = "".join("v" if sign in "aeiou" else "c" for sign in "abcdefghijklmnopqrstuvwxyz")
+        runs = F.when(both, -below(_changes(signs, n, "A" * 26, "a" * 26), KIND_CHANGES)).otherwise(below(_changes(signs, n, vowels, vowels), VOWEL_CHANGES))
+        folded = F.split(F.lower(signs), "")
+        numbered = F.transform(folded, lambda sign: F.greatest(F.ascii(sign) - 96, F.lit(0)))
+        z = (below(_repeats(folded, n), REPEATS) + runs + 2 * _once(numbered, lambda codes: below(_familiarity(codes, n, cases / size, digits / size), FAMILIARITY))) / 6**0.5
+        return F.when((n >= 16) & signs.rlike("[A-Za-z]"), _once(z, _upper_tail)).otherwise(1.0)
 
     return _once(F.regexp_replace(value, "[^A-Za-z0-9]", ""), battery)
 
@@ -128,8 +172,8 @@ def find_secrets(docs: DataFrame, into: str = "secrets", text: str = "text") ->
 
     Places count code points, end exclusive, sorted by start and then in the order of KINDS. The first
     three kinds are found by format; assigned values shorter than SHORTEST_VALUE don't count. Kind
-    `random` adds what only the tests find. A null text is empty and has none. A column named like `into`
-    is replaced."""
+    `random` adds what only the tests find. A null text is empty and has none, repeated rows get the same
+    secrets, and an empty table gives an empty one. A column named like `into` is replaced."""
     whole = F.coalesce(F.col(text), F.lit(""))
     value = lambda one: F.char_length(F.regexp_extract(one["value"], ASSIGNMENT, 2))
     by_kind = {
@@ -149,18 +193,23 @@ def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     name = "_secrets"
     while name in docs.columns:
         name += "_"
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("text"))
+    def masked(spans: Column) -> Column:
+        parts = F.regexp_extract_all(F.col("text"), F.lit(f"(?s).{{1,{PART}}}"), F.lit(0))
+        return _once(F.struct(parts.alias("parts"), _running(F.transform(spans, lambda one: one["end"]), F.greatest).alias("reach")), lambda known: put_together(spans, known))
+
+    def put_together(spans: Column, known: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / PART).cast("int")
+            near = F.slice(known["parts"], first + 1, F.floor(end / PART).cast("int") - first + 1)
+            return F.substring(F.array_join(near, ""), (start % PART + 1).cast("int"), (end - start).cast("int"))
 
-    def add(done: Column, one: Column) -> Column:
-        before = F.substring(F.col("text"), (done["at"] + 1).cast("int"), (one["start"] - done["at"]).cast("int"))
-        apart = one["start"] >= done["at"]
-        return F.struct(F.greatest(done["at"], one["end"]).alias("at"),
-                        F.when(apart, F.concat(done["text"], before, F.lit(mask))).otherwise(done["text"]).alias("text"))
+        before = lambda i: F.when(i > 0, F.get(known["reach"], i - 1)).otherwise(F.lit(0))
+        pieces = F.transform(spans, lambda one, i: F.when(one["start"] >= before(i), F.concat(between(before(i), one["start"]), F.lit(mask))).otherwise(""))
+        return F.concat(F.array_join(pieces, ""), between(F.element_at(known["reach"], -1), F.char_length("text").cast("bigint")))
 
-    masked = F.aggregate(F.col(name), start, add, lambda done: F.concat(done["text"], F.substring(F.col("text"), (done["at"] + 1).cast("int"), F.char_length("text"))))
     found = find_secrets(docs, name)
     changed = F.size(name) > 0
-    result = found.withColumn(name, F.when(changed, masked))
+    result = found.withColumn(name, F.when(changed, masked(F.col(name))))
     out = [F.coalesce(F.col(name), F.col(c)).alias(c) if c == "text"
            else F.when(F.col(name).isNotNull(), F.char_length(name).cast("long")).otherwise(F.col(c)).alias(c) if c == "n_chars"
            else F.col(c) for c in docs.columns]
