@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.operators import analytics, catalog, interactions, preferences, profiles, travel_guide, visitors
+from wayfarer.operators import analytics, catalog, interactions, preferences, profiles, sketches, travel_guide, visitors
 from wayfarer.operators.ranking import top_k
 from wayfarer.sources.tables import Tables
 
@@ -29,6 +29,11 @@ def popularity_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
     return catalog.popularity_quartiles(Tables(spark, data_dir).destinations, approx=True)
 
 
+def popularity_quartiles_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of the whole catalog from one sketch per state, as regions that report apart would send them."""
+    return sketches.merged_quartiles(sketches.popularity_sketches(Tables(spark, data_dir).destinations, "State"))
+
+
 def destination_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed destination catalog."""
     return build_catalog(Tables(spark, data_dir))
