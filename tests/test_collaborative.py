@@ -195,6 +195,19 @@ def test_svd_of_low_rank(spark, monkeypatch):
     _checked(spark, rng.random((60, 4)) @ rng.random((4, 40)), monkeypatch, ROWS=16)
 
 
+def test_products_shuffle_neither_cells_nor_bases(spark):
+    """Groups of cells read the other side's panels in place, and cached blocks meet where they are."""
+    from wayfarer.operators import factors
+    cells = spark.range(9000).selectExpr("id % 3000 as user_idx", "id * 7 % 2500 as item_idx", "1.0D as value")
+    blocks = factors._Blocks(cells, 3000, 2500)
+    first, second = (blocks.times("item_idx", [blocks.zeros("item_idx")], np.zeros((1, 8)), seed, np.full(8, True)) for seed in (1, 2))
+    for found in (blocks.product(first, 8, "item_idx"), blocks.together("item_idx", [first, second])):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan.split("InMemoryRelation")[0]
+    product = blocks.product(first, 8, "item_idx")
+    assert product.select("block").distinct().count() == blocks.sides["user_idx"].pieces
+
+
 def test_fitted_travelers_fold_in_to_their_own_factors(spark, sf001):
     from wayfarer.operators import collaborative
     res = jobs.svd_of(spark, sf001)
