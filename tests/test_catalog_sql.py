@@ -63,3 +63,13 @@ def test_busy_travelers_are_dealt_into_shares(spark, sf0001):
     from wayfarer.operators.visitors import also_visited
     from wayfarer.sources.tables import read_table
     assert_same(also_visited(read_table(spark, sf0001, "visit_history"), read_table(spark, sf0001, "destinations"), share=3), sf0001, sql.ALSO_VISITED_SQL)
+
+
+def test_groups_of_destinations_meet_without_their_pairs(spark, sf0001):
+    """Many groups give the same lists, and only the best of each two groups are shuffled."""
+    from wayfarer.operators.visitors import also_visited
+    from wayfarer.sources.tables import read_table
+    found = also_visited(read_table(spark, sf0001, "visit_history"), read_table(spark, sf0001, "destinations"), group=300)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and plan.count("Exchange hashpartitioning") == 1
+    assert_same(found, sf0001, sql.ALSO_VISITED_SQL)
