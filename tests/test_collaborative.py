@@ -215,3 +215,15 @@ def test_fitted_travelers_fold_in_to_their_own_factors(spark, sf001):
     both = res.user_factors.join(folded.user_factors.withColumnRenamed("f", "g"), "UserID").toPandas()
     assert len(both) == res.n_users
     assert abs(np.stack(both.f) - np.stack(both.g)).max() < 1e-9
+
+
+def test_products_of_slots_with_few_and_many_cells():
+    from wayfarer.operators.factors import FEW, PORTION, _add_products
+    rng = np.random.default_rng(3)
+    slot = np.sort(np.concatenate([np.arange(3 * PORTION), rng.integers(0, 500, 900), np.full(5 * FEW, 7)])).astype(np.int32)
+    x, row, value = rng.random((60, 5)), rng.integers(0, 60, len(slot)).astype(np.int32), rng.random(len(slot))
+    sums = np.ones((3 * PORTION + 2, 5))
+    expected = sums.copy()
+    np.add.at(expected, slot, x[row] * value[:, None])
+    _add_products(sums, x, row, slot, value)
+    assert np.allclose(sums, expected, rtol=1e-13)
