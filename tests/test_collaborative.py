@@ -218,12 +218,24 @@ def test_fitted_travelers_fold_in_to_their_own_factors(spark, sf001):
 
 
 def test_products_of_slots_with_few_and_many_cells():
-    from wayfarer.operators.factors import FEW, PORTION, _add_products
+    from wayfarer.operators.factors import PORTION, _add_products
     rng = np.random.default_rng(3)
-    slot = np.sort(np.concatenate([np.arange(3 * PORTION), rng.integers(0, 500, 900), np.full(5 * FEW, 7)])).astype(np.int32)
+    slot = np.sort(np.concatenate([np.arange(3 * PORTION), rng.integers(0, 500, 900), np.full(40, 7)])).astype(np.int32)
     x, row, value = rng.random((60, 5)), rng.integers(0, 60, len(slot)).astype(np.int32), rng.random(len(slot))
     sums = np.ones((3 * PORTION + 2, 5))
     expected = sums.copy()
     np.add.at(expected, slot, x[row] * value[:, None])
     _add_products(sums, x, row, slot, value)
     assert np.allclose(sums, expected, rtol=1e-13)
+
+
+def test_independent_columns_become_orthonormal_in_one_turn(spark, monkeypatch):
+    from wayfarer.operators import factors
+    cells = spark.range(9000).selectExpr("id % 3000 as user_idx", "id * 7 % 2500 as item_idx", "1.0D as value")
+    blocks = factors._Blocks(cells, 3000, 2500)
+    start = blocks.times("item_idx", [blocks.zeros("item_idx")], np.zeros((1, 8)), 1, np.full(8, True))
+    stored, times = [], factors._Blocks.times
+    monkeypatch.setattr(factors._Blocks, "times", lambda *args: stored.append(1) or times(*args))
+    found = blocks.orthonormal(start, 8, 1)
+    assert len(stored) == 1
+    assert np.allclose(blocks.measured("item_idx", [found], np.eye(8))[1], np.eye(8), atol=1e-13)
