@@ -239,3 +239,16 @@ def test_independent_columns_become_orthonormal_in_one_turn(spark, monkeypatch):
     found = blocks.orthonormal(start, 8, 1)
     assert len(stored) == 1
     assert np.allclose(blocks.measured("item_idx", [found], np.eye(8))[1], np.eye(8), atol=1e-13)
+
+
+def test_few_destinations_with_many_cells_are_dealt_into_bounded_groups(spark, monkeypatch):
+    from wayfarer.operators import factors
+    monkeypatch.setattr(factors, "CELLS", 300)
+    cells = spark.range(6000).selectExpr("id div 20 as user_idx", "id % 20 as item_idx", "cast(id % 7 as double) as value")
+    blocks = factors._Blocks(cells, 300, 20)
+    assert max(row["n"] for row in blocks.cells["user_idx"].selectExpr("group", "length(value) / 8 as cells").groupBy("group").agg({"cells": "sum"}).toDF("group", "n").collect()) < 2 * 300
+    start = blocks.times("item_idx", [blocks.zeros("item_idx")], np.zeros((1, 4)), 1, np.full(4, True))
+    x = np.stack(blocks.factors(start, "item_idx", "v", np.eye(4)).orderBy("item_idx").toPandas().v)
+    y = blocks.cached(blocks.product(start, 4, "item_idx"), "user_idx")
+    found = np.stack(blocks.factors(y, "user_idx", "f", np.eye(4)).orderBy("user_idx").toPandas().f)
+    assert np.allclose(found, (np.arange(6000) % 7).reshape(300, 20) @ x, atol=1e-12)
